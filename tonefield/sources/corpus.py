@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 CORPUS_PATH = r"^reviews/([^/]+)/[^/]*\.txt$"
 
 
-def labeled_corpus(review_files: DataFrame, path_pattern: str = CORPUS_PATH) -> DataFrame:
-    """``review_id, category, body`` for files whose path matches the corpus layout.
+def labeled_corpus(
+    review_files: DataFrame, path_pattern: str = CORPUS_PATH, with_path: bool = False
+) -> DataFrame:
+    """``review_id, category, body`` (and ``path``) for files whose path matches the corpus layout.
 
     The category is the parent folder as written. README files, ``.orig`` copies, lock files and
     other depths are left out; empty bodies and copies under several paths are kept.
     """
-    return review_files.where(F.col("path").rlike(path_pattern)).select(
+    cols = [
         "review_id",
         F.regexp_extract("path", path_pattern, 1).alias("category"),
         F.coalesce(F.col("body"), F.lit("")).alias("body"),
-    )
+    ]
+    if with_path:
+        cols.append("path")
+    return review_files.where(F.col("path").rlike(path_pattern)).select(*cols)
