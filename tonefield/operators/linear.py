@@ -30,9 +30,16 @@ from pyspark.sql import functions as F
 
 LOSS_CODES = {"logistic": 0, "squared_hinge": 1, "hinge": 2}
 HINGE_L2 = 1e-4
-HINGE_SMOOTHING = (1.0, 0.1, 0.01, 1e-3, 1e-4)
+HINGE_SMOOTHING = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
+# L-BFGS iterations per intermediate smoothing stage of the hinge loss (warm starts).
+STAGE_ITERATIONS = 40
+# Training rows per partition of the cached table the passes read.
+ROWS_PER_PARTITION = 20_000
 CHUNK = 1 << 16
 ROW_BLOCK = 256
+# Partial sums are added on the driver when all tasks' partials together stay below this many
+# bytes; above it they are added by a group-by on the chunk id first.
+DIRECT_SUM_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -113,9 +120,14 @@ def _partial_sums(n_terms: int, bc):
     return run
 
 
-def _add_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf["data"]], axis=0)
-    return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
+def _chunk_adder():
+    """Sum of the partial chunks with one id (a closure, so tasks need not import this package)."""
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf["data"]], axis=0)
+        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
+
+    return add
 
 
 class _Evaluator:
@@ -123,18 +135,31 @@ class _Evaluator:
         self.rows = rows
         self.n_terms = n_terms
         self.sc = rows.sparkSession.sparkContext
+        self.n_parts = rows.rdd.getNumPartitions()
         self.passes = 0
 
     def __call__(self, W, codes, excl, maxr, delta):
+        p = W.shape[0]
         bc = self.sc.broadcast((W, codes, excl, maxr, delta))
         try:
             parts = self.rows.mapInPandas(_partial_sums(self.n_terms, bc), "chunk int, data binary")
-            summed = parts.groupBy("chunk").applyInPandas(_add_chunks, "chunk int, data binary").collect()
+            if self.n_parts * p * (self.n_terms + 3) * 8 <= DIRECT_SUM_BYTES:
+                partials = parts.collect()
+                n_chunks = 1 + max(r["chunk"] for r in partials)
+                flat = np.concatenate(
+                    [
+                        np.sum([np.frombuffer(r["data"], dtype=np.float64) for r in partials if r["chunk"] == c], axis=0)
+                        for c in range(n_chunks)
+                    ]
+                )
+            else:
+                summed = parts.groupBy("chunk").applyInPandas(_chunk_adder(), "chunk int, data binary").collect()
+                flat = np.concatenate(
+                    [np.frombuffer(r["data"], dtype=np.float64) for r in sorted(summed, key=lambda r: r["chunk"])]
+                )
         finally:
-            bc.unpersist()
+            bc.destroy()
         self.passes += 1
-        flat = np.concatenate([np.frombuffer(r["data"], dtype=np.float64) for r in sorted(summed, key=lambda r: r["chunk"])])
-        p = W.shape[0]
         return flat[:p], flat[p : 2 * p], flat[2 * p :].reshape(p, self.n_terms + 1)
 
 
@@ -243,7 +268,7 @@ def fit_batched(
     train: DataFrame,
     n_terms: int,
     problems: list[Problem],
-    max_iter: int = 500,
+    max_iter: int = 300,
     gtol: float = 1e-6,
 ) -> list[tuple[np.ndarray, float]]:
     """Fit every problem; returns ``(w, b)`` per problem in order.
@@ -251,7 +276,12 @@ def fit_batched(
     ``train`` needs ``label`` (0/1) and ``features`` (term indices), plus ``fold`` and
     ``rank_out`` when problems leave folds out or limit ranks. It is cached for the passes.
     """
-    rows = training_rows(train).persist()
+    rows = training_rows(train)
+    n_rows = rows.count()
+    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    if rows.rdd.getNumPartitions() > wanted:
+        rows = rows.coalesce(wanted)
+    rows = rows.persist()
     try:
         evaluate = _Evaluator(rows, n_terms)
         p = len(problems)
@@ -265,7 +295,7 @@ def fit_batched(
             for d in HINGE_SMOOTHING[:-1]:
                 delta[smooth] = d
                 sub = np.flatnonzero(smooth)
-                Ws, _ = _lbfgs(evaluate, W[sub], codes[sub], excl[sub], maxr[sub], delta[sub], max_iter // 2, gtol * 10)
+                Ws, _ = _lbfgs(evaluate, W[sub], codes[sub], excl[sub], maxr[sub], delta[sub], STAGE_ITERATIONS, gtol * 10)
                 W[sub] = Ws
             delta[smooth] = HINGE_SMOOTHING[-1]
         W, _ = _lbfgs(evaluate, W, codes, excl, maxr, delta, max_iter, gtol)

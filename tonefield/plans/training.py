@@ -257,3 +257,37 @@ def _kfold_nb_predictions(ts: TrainingSet, kind: str) -> DataFrame:
 def mean_roc_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated ROC curve of multinomial Naive Bayes on a 100-point grid."""
     return ev.mean_roc_band(kfold_roc(spark, data_dir))
+
+
+# ---------------------------------------------------------------- linear members
+
+def _linear_fit(ts: TrainingSet, loss: str, test_fold: int = 1):
+    from tonefield.operators import linear
+    from tonefield.operators.models import linear_scorer
+
+    (w, b), = linear.fit_batched(ts.train(test_fold), ts.n_terms, [linear.Problem(loss)])
+    return linear_scorer(w, b, loss)
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression (C = 1, free intercept) on folds 2 to 5."""
+    from tonefield.operators.models import linear_table
+
+    ts = review_training_set(spark, data_dir)
+    return linear_table(spark, _linear_fit(ts, "logistic"), ts.vocabulary)
+
+
+def train_hinge_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hinge loss with L2 weight 1e-4 on folds 2 to 5."""
+    from tonefield.operators.models import linear_table
+
+    ts = review_training_set(spark, data_dir)
+    return linear_table(spark, _linear_fit(ts, "hinge"), ts.vocabulary)
+
+
+def train_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared hinge loss, C = 1, penalised intercept, on folds 2 to 5."""
+    from tonefield.operators.models import linear_table
+
+    ts = review_training_set(spark, data_dir)
+    return linear_table(spark, _linear_fit(ts, "squared_hinge"), ts.vocabulary)
