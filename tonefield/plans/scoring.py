@@ -140,3 +140,13 @@ def topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = texts.withColumn("message", F.struct(*posts.MESSAGE_KEY))
     scored = score_texts(model, keyed, "message", "text", [])
     return share_by(scored.select(F.col("message.topic").alias("topic"), "prediction"), "topic", "n_posts")
+
+
+def term_weights(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
+    """Word-cloud weights of the scanned text files: words and collocations, heaviest = 1."""
+    from tonefield.operators.wordcloud import term_weights as weights
+    from tonefield.operators.wordstats import english_stop_words
+    from tonefield.sources.files import whole_documents
+
+    docs = whole_documents(read_table(spark, data_dir, "scan_files"))
+    return weights(docs, "text", english_stop_words(read_table(spark, data_dir, "stop_words")), k)

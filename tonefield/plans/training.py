@@ -291,3 +291,38 @@ def train_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ts = review_training_set(spark, data_dir)
     return linear_table(spark, _linear_fit(ts, "squared_hinge"), ts.vocabulary)
+
+
+# ---------------------------------------------------------------- stored vocabulary
+
+VOCABULARY_TOKEN_RULE = "lower-cased runs of two or more Unicode letters, digits or _"
+
+
+def vocabulary_store(spark: SparkSession, data_dir: str, size: int = voc.DEFAULT_SIZE) -> DataFrame:
+    """The stored vocabulary for (corpus, size, token rule): read when stored, else built and stored.
+
+    A run with other parameters finds no stored entry under its parameter key and builds and
+    stores its own, so a vocabulary of another size is never returned.
+    """
+    from tonefield import store
+
+    params = {
+        "corpus": f"{data_dir.rstrip('/')}/review_files.parquet",
+        "size": size,
+        "token_rule": VOCABULARY_TOKEN_RULE,
+    }
+    home = store.store_home(spark, "vocabularies", **params)
+    latest = store.latest_version(spark, home)
+    if latest is None:
+        latest = store.new_version(home)
+        vocabulary = voc.vocabulary_top(corpus(spark, data_dir), size)
+        vocabulary.write.mode("errorifexists").parquet(f"{latest}/terms")
+        import json
+
+        spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").coalesce(1).write.parquet(
+            f"{latest}/params"
+        )
+        store.commit(spark, latest)
+    return spark.read.parquet(f"{latest}/terms").select(
+        F.col("idx").cast("int"), "term", F.col("frequency").cast("long")
+    )
