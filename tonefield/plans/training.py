@@ -19,6 +19,7 @@ from tonefield.operators import samples as smp
 from tonefield.operators import vocabulary as voc
 from tonefield.operators.models import class_term_counts, fit_bernoulli_nb, fit_multinomial_nb, nb_table
 from tonefield.operators.wordstats import english_stop_words
+from tonefield.session import cut_lineage
 from tonefield.sources.corpus import labeled_corpus
 from tonefield.sources.tables import read_table
 
@@ -42,12 +43,13 @@ class TrainingSet:
 
 
 def _finish(vocabulary: DataFrame, samples: DataFrame, id_col: str, seed: int, k: int) -> TrainingSet:
-    vocabulary = vocabulary.persist()
+    """Checkpoint vocabulary and samples in the shared folder: every fit and fold reads them
+    many times, a lost executor recomputes nothing upstream, and later plans stay small."""
+    vocabulary = cut_lineage(vocabulary)
     n_terms = vocabulary.count()
     samples = samples.persist()
     folds = smp.stratified_folds(samples, k, id_col)
-    with_folds = samples.join(folds.drop("label"), id_col).persist()
-    with_folds.count()
+    with_folds = cut_lineage(samples.join(folds.drop("label"), id_col))
     samples.unpersist()
     return TrainingSet(vocabulary, n_terms, with_folds, id_col, seed, k)
 
