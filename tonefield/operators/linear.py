@@ -33,6 +33,9 @@ HINGE_L2 = 1e-4
 HINGE_SMOOTHING = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
 # L-BFGS iterations per intermediate smoothing stage of the hinge loss (warm starts).
 STAGE_ITERATIONS = 40
+# Step lengths (relative to the current trial step) evaluated together in one line-search pass.
+STEP_FACTORS = np.array([1.0, 0.5, 0.25])
+LINE_SEARCH_ROUNDS = 10
 # Training rows per partition of the cached table the passes read.
 ROWS_PER_PARTITION = 20_000
 CHUNK = 1 << 16
@@ -220,20 +223,30 @@ def _lbfgs(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol, memory=12):
         pending = np.ones(len(idx), dtype=bool)
         new_f = f[idx].copy()
         new_g = g[idx].copy()
-        for _ls in range(30):
+        # Backtracking line search that tries several step lengths per pass: every pending
+        # problem evaluates ``step * STEP_FACTORS`` together and keeps the longest step that
+        # passes the Armijo test, so an iteration usually costs one pass.
+        n_try = len(STEP_FACTORS)
+        for _ls in range(LINE_SEARCH_ROUNDS):
             sel = np.flatnonzero(pending)
             if len(sel) == 0:
                 break
-            rows = idx[sel]
-            trial = W[rows] + step[sel, None] * D[sel]
+            rows = np.repeat(idx[sel], n_try)
+            steps = (step[sel, None] * STEP_FACTORS[None, :]).ravel()
+            trial = W[rows] + steps[:, None] * np.repeat(D[sel], n_try, axis=0)
             tf, tg = _objective(*evaluate(trial, codes[rows], excl[rows], maxr[rows], delta[rows]), trial, codes[rows])
-            ok = tf <= f[rows] + 1e-4 * step[sel] * np.einsum("ij,ij->i", D[sel], g[rows])
+            ok = tf <= f[rows] + 1e-4 * steps * np.einsum("ij,ij->i", np.repeat(D[sel], n_try, axis=0), g[rows])
+            last = _ls == LINE_SEARCH_ROUNDS - 1
             for b, s_i in enumerate(sel):
-                if ok[b] or _ls == 29:
+                block = slice(b * n_try, (b + 1) * n_try)
+                hits = np.flatnonzero(ok[block])
+                if len(hits) or last:
+                    c = b * n_try + (hits[0] if len(hits) else n_try - 1)
                     pending[s_i] = False
-                    new_f[s_i], new_g[s_i] = tf[b], tg[b]
+                    step[s_i] = steps[c]
+                    new_f[s_i], new_g[s_i] = tf[c], tg[c]
                 else:
-                    step[s_i] *= 0.5
+                    step[s_i] *= STEP_FACTORS[-1] * 0.5
         for a, i in enumerate(idx):
             s = step[a] * D[a]
             yv = new_g[a] - g[i]
