@@ -33,6 +33,14 @@ HINGE_L2 = 1e-4
 HINGE_SMOOTHING = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
 # L-BFGS iterations per intermediate smoothing stage of the hinge loss (warm starts).
 STAGE_ITERATIONS = 40
+# Newton iterations for the smooth losses, and the most bytes of partial Hessians that all
+# tasks of one pass may emit (the driver solves one (V+1) x (V+1) system per problem).
+NEWTON_ITERATIONS = 50
+HESSIAN_PARTIAL_BYTES = 512 << 20
+# A hinge stage ends once its unsmoothed objective has not improved by STALL_REL (relative)
+# for STALL_ITERATIONS iterations.
+STALL_REL = 1e-4
+STALL_ITERATIONS = 25
 # Step lengths (relative to the current trial step) evaluated together in one line-search pass.
 STEP_FACTORS = np.array([1.0, 0.5, 0.25])
 LINE_SEARCH_ROUNDS = 10
@@ -62,11 +70,13 @@ def _partial_sums(n_terms: int, bc):
     v1 = n_terms + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        W, codes, excl, maxr, delta = bc.value
+        W, codes, excl, maxr, delta, with_hessian = bc.value
         p = W.shape[0]
         loss_sum = np.zeros(p)
         count = np.zeros(p)
+        hinge_sum = np.zeros(p)
         grad = np.zeros((p, v1))
+        hess = np.zeros((p, v1, v1)) if with_hessian else None
         for pdf in batches:
             for start in range(0, len(pdf), ROW_BLOCK):
                 blk = pdf.iloc[start : start + ROW_BLOCK]
@@ -109,9 +119,19 @@ def _partial_sums(n_terms: int, bc):
                         dz[:, cols] = -np.clip(t / d, 0.0, 1.0)
                 mask = member.astype(np.float64)
                 loss_sum += (loss * mask).sum(axis=0)
+                hinge_sum += (np.maximum(0.0, 1.0 - z) * mask).sum(axis=0)
                 count += mask.sum(axis=0)
                 grad += ((dz * y) * mask).T @ X
-        flat = np.concatenate([loss_sum, count, grad.ravel()])
+                if with_hessian:
+                    for k in range(p):
+                        if codes[k] == 0:
+                            s = 0.5 * (1.0 + np.tanh(z[:, k] / 2.0))
+                            d2 = s * (1.0 - s)
+                        else:
+                            d2 = 2.0 * (z[:, k] < 1.0)
+                        hess[k] += (X * (d2 * mask[:, k])[:, None]).T @ X
+        parts = [loss_sum, count, hinge_sum, grad.ravel()] + ([hess.ravel()] if with_hessian else [])
+        flat = np.concatenate(parts)
         n_chunks = (len(flat) + CHUNK - 1) // CHUNK
         yield pd.DataFrame(
             {
@@ -141,12 +161,17 @@ class _Evaluator:
         self.n_parts = rows.rdd.getNumPartitions()
         self.passes = 0
 
-    def __call__(self, W, codes, excl, maxr, delta):
+    def hessian_fits(self, p: int) -> bool:
+        """Whether every task's partial Hessians for ``p`` problems fit the shuffle budget."""
+        return self.n_parts * p * (self.n_terms + 1) ** 2 * 8 <= HESSIAN_PARTIAL_BYTES
+
+    def __call__(self, W, codes, excl, maxr, delta, hessian=False):
         p = W.shape[0]
-        bc = self.sc.broadcast((W, codes, excl, maxr, delta))
+        bc = self.sc.broadcast((W, codes, excl, maxr, delta, hessian))
+        width = self.n_terms + 4 + (self.n_terms + 1) ** 2 * hessian
         try:
             parts = self.rows.mapInPandas(_partial_sums(self.n_terms, bc), "chunk int, data binary")
-            if self.n_parts * p * (self.n_terms + 3) * 8 <= DIRECT_SUM_BYTES:
+            if self.n_parts * p * width * 8 <= DIRECT_SUM_BYTES:
                 partials = parts.collect()
                 n_chunks = 1 + max(r["chunk"] for r in partials)
                 flat = np.concatenate(
@@ -163,7 +188,10 @@ class _Evaluator:
         finally:
             bc.destroy()
         self.passes += 1
-        return flat[:p], flat[p : 2 * p], flat[2 * p :].reshape(p, self.n_terms + 1)
+        v1 = self.n_terms + 1
+        grad = flat[3 * p : 3 * p + p * v1].reshape(p, v1)
+        hess = flat[3 * p + p * v1 :].reshape(p, v1, v1) if hessian else None
+        return flat[:p], flat[p : 2 * p], grad, flat[2 * p : 3 * p], hess
 
 
 def _objective(loss_sum, count, grad, W, codes):
@@ -186,10 +214,50 @@ def _objective(loss_sum, count, grad, W, codes):
     return f, g
 
 
-def _lbfgs(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol, memory=12):
+class _HingeTracker:
+    """The best unsmoothed hinge objective seen for each hinge problem, over every evaluated
+    point, and how many iterations have passed since it last improved by ``STALL_REL``."""
+
+    def __init__(self, W0: np.ndarray):
+        p = W0.shape[0]
+        self.best = np.full(p, np.inf)
+        self.best_W = W0.copy()
+        self.calm = np.zeros(p, dtype=np.int64)
+        self.improved = np.zeros(p, dtype=bool)
+
+    def observe(self, ids, W, codes, count, hinge_sum) -> None:
+        for r, i in enumerate(ids):
+            if codes[r] != LOSS_CODES["hinge"]:
+                continue
+            w = W[r]
+            value = hinge_sum[r] / max(count[r], 1.0) + 0.5 * HINGE_L2 * (w[:-1] @ w[:-1])
+            if value < self.best[i]:
+                if not value >= self.best[i] * (1.0 - STALL_REL):
+                    self.improved[i] = True
+                self.best[i] = value
+                self.best_W[i] = w
+
+    def stalled_after_iteration(self, i: int) -> bool:
+        self.calm[i] = 0 if self.improved[i] else self.calm[i] + 1
+        self.improved[i] = False
+        return self.calm[i] >= STALL_ITERATIONS
+
+    def start_stage(self, ids) -> None:
+        self.calm[ids] = 0
+
+
+def _lbfgs(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol, memory=12, ids=None, tracker=None):
     p, dim = W0.shape
     W = W0.copy()
-    f, g = _objective(*evaluate(W, codes, excl, maxr, delta), W, codes)
+    ids = np.arange(p) if ids is None else np.asarray(ids)
+
+    def objective(Wx, rows):
+        loss_sum, count, grad, hinge_sum, _ = evaluate(Wx, codes[rows], excl[rows], maxr[rows], delta[rows])
+        if tracker is not None:
+            tracker.observe(ids[rows], Wx, codes[rows], count, hinge_sum)
+        return _objective(loss_sum, count, grad, Wx, codes[rows])
+
+    f, g = objective(W, np.arange(p))
     hist_s = [[] for _ in range(p)]
     hist_y = [[] for _ in range(p)]
     active = np.array([np.abs(g[i]).max() > gtol for i in range(p)])
@@ -234,7 +302,7 @@ def _lbfgs(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol, memory=12):
             rows = np.repeat(idx[sel], n_try)
             steps = (step[sel, None] * STEP_FACTORS[None, :]).ravel()
             trial = W[rows] + steps[:, None] * np.repeat(D[sel], n_try, axis=0)
-            tf, tg = _objective(*evaluate(trial, codes[rows], excl[rows], maxr[rows], delta[rows]), trial, codes[rows])
+            tf, tg = objective(trial, rows)
             ok = tf <= f[rows] + 1e-4 * steps * np.einsum("ij,ij->i", np.repeat(D[sel], n_try, axis=0), g[rows])
             last = _ls == LINE_SEARCH_ROUNDS - 1
             for b, s_i in enumerate(sel):
@@ -260,11 +328,127 @@ def _lbfgs(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol, memory=12):
             converged = np.abs(new_g[a]).max() <= gtol
             stalled = abs(f[i] - new_f[a]) <= 1e-15 * max(1.0, abs(f[i]))
             f[i], g[i] = new_f[a], new_g[a]
+            if tracker is not None and codes[i] == LOSS_CODES["hinge"]:
+                stalled = tracker.stalled_after_iteration(ids[i]) or stalled
             if converged or stalled:
                 active[i] = False
     return W, f
 
 
+def _regulariser_hessian(code: int, dim: int) -> np.ndarray:
+    """Diagonal of the regulariser's Hessian: the logistic intercept is free, the squared-hinge
+    intercept is penalised like the weights."""
+    diag = np.ones(dim)
+    if code == 0:
+        diag[-1] = 0.0
+    return diag
+
+
+def _newton(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol):
+    """Damped Newton with the exact (generalised, for the squared hinge) Hessian.
+
+    One pass sums loss, gradient and Hessian of every open problem; the driver solves the
+    (V+1) x (V+1) system, and one more pass tries several step lengths. Both losses are
+    1-strongly convex in the weights and smooth or piecewise quadratic, so a handful of
+    iterations reaches the gradient tolerance.
+    """
+    p, dim = W0.shape
+    W = W0.copy()
+    active = np.ones(p, dtype=bool)
+    n_try = len(STEP_FACTORS)
+    for _ in range(max_iter):
+        idx = np.flatnonzero(active)
+        if len(idx) == 0:
+            break
+        loss_sum, count, grad, _, hess = evaluate(W[idx], codes[idx], excl[idx], maxr[idx], delta[idx], hessian=True)
+        f, g = _objective(loss_sum, count, grad, W[idx], codes[idx])
+        done = np.abs(g).max(axis=1) <= gtol
+        active[idx[done]] = False
+        todo = np.flatnonzero(~done)
+        if len(todo) == 0:
+            break
+        D = np.stack(
+            [-np.linalg.solve(hess[a] + np.diag(_regulariser_hessian(codes[idx[a]], dim)), g[a]) for a in todo]
+        )
+        step = np.ones(len(todo))
+        pending = np.ones(len(todo), dtype=bool)
+        for _ls in range(LINE_SEARCH_ROUNDS):
+            sel = np.flatnonzero(pending)
+            if len(sel) == 0:
+                break
+            rows = np.repeat(idx[todo[sel]], n_try)
+            steps = (step[sel, None] * STEP_FACTORS[None, :]).ravel()
+            dirs = np.repeat(D[sel], n_try, axis=0)
+            trial = W[rows] + steps[:, None] * dirs
+            tl, tc, tg, _, _ = evaluate(trial, codes[rows], excl[rows], maxr[rows], delta[rows])
+            tf, _ = _objective(tl, tc, tg, trial, codes[rows])
+            base = np.repeat(f[todo[sel]], n_try)
+            slope = np.einsum("ij,ij->i", dirs, np.repeat(g[todo[sel]], n_try, axis=0))
+            ok = tf <= base + 1e-4 * steps * slope
+            for b, s_i in enumerate(sel):
+                hits = np.flatnonzero(ok[b * n_try : (b + 1) * n_try])
+                if len(hits):
+                    pending[s_i] = False
+                    W[idx[todo[s_i]]] += steps[b * n_try + hits[0]] * D[s_i]
+                else:
+                    step[s_i] *= STEP_FACTORS[-1] * 0.5
+        for s_i in np.flatnonzero(pending):
+            active[idx[todo[s_i]]] = False
+    return W
+
+
+class _NoHessian:
+    """An evaluator without Hessian passes, so the remaining problems use L-BFGS."""
+
+    def __init__(self, evaluate):
+        self.evaluate = evaluate
+
+    def __call__(self, *args, **kwargs):
+        return self.evaluate(*args, **kwargs)
+
+
+def solve(evaluate, n_terms: int, problems: list[Problem], max_iter: int = 300, gtol: float = 1e-6):
+    """Run the batched L-BFGS given ``evaluate(W, codes, excl, maxr, delta)``, which returns the
+    summed loss, row count, gradient and unsmoothed hinge loss of every row of ``W``."""
+    p = len(problems)
+    codes = np.array([LOSS_CODES[pr.loss] for pr in problems])
+    excl = np.array([pr.exclude_fold for pr in problems], dtype=np.int64)
+    maxr = np.array([-1 if pr.max_rank is None else pr.max_rank for pr in problems], dtype=np.int64)
+    W = np.zeros((p, n_terms + 1))
+    delta = np.full(p, HINGE_SMOOTHING[-1])
+    newton = np.flatnonzero(codes != LOSS_CODES["hinge"])
+    fits = getattr(evaluate, "hessian_fits", lambda k: False)
+    if len(newton) and fits(len(newton)):
+        W[newton] = _newton(
+            evaluate, W[newton], codes[newton], excl[newton], maxr[newton], delta[newton], NEWTON_ITERATIONS, gtol
+        )
+        rest = np.flatnonzero(codes == LOSS_CODES["hinge"])
+        if len(rest):
+            solved = solve(_NoHessian(evaluate), n_terms, [problems[i] for i in rest], max_iter, gtol)
+            for i, (w, b) in zip(rest, solved):
+                W[i, :-1], W[i, -1] = w, b
+        return [(W[i, :-1].copy(), float(W[i, -1])) for i in range(p)]
+    smooth = codes == 2
+    tracker = _HingeTracker(W) if smooth.any() else None
+    if smooth.any():
+        sub = np.flatnonzero(smooth)
+        for d in HINGE_SMOOTHING[:-1]:
+            delta[smooth] = d
+            tracker.start_stage(sub)
+            Ws, _ = _lbfgs(
+                evaluate, W[sub], codes[sub], excl[sub], maxr[sub], delta[sub], STAGE_ITERATIONS, gtol * 10,
+                ids=sub, tracker=tracker,
+            )
+            W[sub] = Ws
+        delta[smooth] = HINGE_SMOOTHING[-1]
+        tracker.start_stage(sub)
+    W, _ = _lbfgs(evaluate, W, codes, excl, maxr, delta, max_iter, gtol, tracker=tracker)
+    if tracker is not None:
+        # A hinge fit is judged by its unsmoothed objective: keep the best point evaluated.
+        W[smooth] = tracker.best_W[smooth]
+    return [(W[i, :-1].copy(), float(W[i, -1])) for i in range(p)]
+
+
 def training_rows(train: DataFrame, k: int = 5) -> DataFrame:
     """``label, features, fold, rank_out`` with defaults for the columns a plain fit lacks."""
     cols = ["label", "features"]
@@ -296,22 +480,6 @@ def fit_batched(
         rows = rows.coalesce(wanted)
     rows = rows.persist()
     try:
-        evaluate = _Evaluator(rows, n_terms)
-        p = len(problems)
-        codes = np.array([LOSS_CODES[pr.loss] for pr in problems])
-        excl = np.array([pr.exclude_fold for pr in problems], dtype=np.int64)
-        maxr = np.array([-1 if pr.max_rank is None else pr.max_rank for pr in problems], dtype=np.int64)
-        W = np.zeros((p, n_terms + 1))
-        smooth = codes == 2
-        delta = np.full(p, HINGE_SMOOTHING[-1])
-        if smooth.any():
-            for d in HINGE_SMOOTHING[:-1]:
-                delta[smooth] = d
-                sub = np.flatnonzero(smooth)
-                Ws, _ = _lbfgs(evaluate, W[sub], codes[sub], excl[sub], maxr[sub], delta[sub], STAGE_ITERATIONS, gtol * 10)
-                W[sub] = Ws
-            delta[smooth] = HINGE_SMOOTHING[-1]
-        W, _ = _lbfgs(evaluate, W, codes, excl, maxr, delta, max_iter, gtol)
-        return [(W[i, :-1].copy(), float(W[i, -1])) for i in range(p)]
+        return solve(_Evaluator(rows, n_terms), n_terms, problems, max_iter, gtol)
     finally:
         rows.unpersist()
