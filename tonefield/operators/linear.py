@@ -46,11 +46,12 @@ STEP_FACTORS = np.array([1.0, 0.5, 0.25])
 LINE_SEARCH_ROUNDS = 10
 # Training rows per partition of the cached table the passes read.
 ROWS_PER_PARTITION = 20_000
-CHUNK = 1 << 16
+# Doubles per partial-sum row: the group-by that adds partials has one group per chunk.
+CHUNK = 1 << 20
 ROW_BLOCK = 256
 # Partial sums are added on the driver when all tasks' partials together stay below this many
 # bytes; above it they are added by a group-by on the chunk id first.
-DIRECT_SUM_BYTES = 32 << 20
+DIRECT_SUM_BYTES = 160 << 20
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,10 @@ def _partial_sums(n_terms: int, bc):
                         else:
                             d2 = 2.0 * (z[:, k] < 1.0)
                         hess[k] += (X * (d2 * mask[:, k])[:, None]).T @ X
-        parts = [loss_sum, count, hinge_sum, grad.ravel()] + ([hess.ravel()] if with_hessian else [])
+        parts = [loss_sum, count, hinge_sum, grad.ravel()]
+        if with_hessian:
+            upper = np.triu_indices(v1)
+            parts.append(hess[:, upper[0], upper[1]].ravel())
         flat = np.concatenate(parts)
         n_chunks = (len(flat) + CHUNK - 1) // CHUNK
         yield pd.DataFrame(
@@ -163,12 +167,13 @@ class _Evaluator:
 
     def hessian_fits(self, p: int) -> bool:
         """Whether every task's partial Hessians for ``p`` problems fit the shuffle budget."""
-        return self.n_parts * p * (self.n_terms + 1) ** 2 * 8 <= HESSIAN_PARTIAL_BYTES
+        return self.n_parts * p * (self.n_terms + 1) * (self.n_terms + 2) // 2 * 8 <= HESSIAN_PARTIAL_BYTES
 
     def __call__(self, W, codes, excl, maxr, delta, hessian=False):
         p = W.shape[0]
         bc = self.sc.broadcast((W, codes, excl, maxr, delta, hessian))
-        width = self.n_terms + 4 + (self.n_terms + 1) ** 2 * hessian
+        v1 = self.n_terms + 1
+        width = self.n_terms + 4 + v1 * (v1 + 1) // 2 * hessian
         try:
             parts = self.rows.mapInPandas(_partial_sums(self.n_terms, bc), "chunk int, data binary")
             if self.n_parts * p * width * 8 <= DIRECT_SUM_BYTES:
@@ -188,9 +193,14 @@ class _Evaluator:
         finally:
             bc.destroy()
         self.passes += 1
-        v1 = self.n_terms + 1
         grad = flat[3 * p : 3 * p + p * v1].reshape(p, v1)
-        hess = flat[3 * p + p * v1 :].reshape(p, v1, v1) if hessian else None
+        hess = None
+        if hessian:
+            upper = np.triu_indices(v1)
+            hess = np.zeros((p, v1, v1))
+            packed = flat[3 * p + p * v1 :].reshape(p, -1)
+            hess[:, upper[0], upper[1]] = packed
+            hess[:, upper[1], upper[0]] = packed
         return flat[:p], flat[p : 2 * p], grad, flat[2 * p : 3 * p], hess
 
 
