@@ -36,7 +36,7 @@ STAGE_ITERATIONS = 40
 # Newton iterations for the smooth losses, and the most bytes of partial Hessians that all
 # tasks of one pass may emit (the driver solves one (V+1) x (V+1) system per problem).
 NEWTON_ITERATIONS = 50
-HESSIAN_PARTIAL_BYTES = 512 << 20
+HESSIAN_PARTIAL_BYTES = 128 << 20
 # A hinge stage ends once its unsmoothed objective has not improved by STALL_REL (relative)
 # for STALL_ITERATIONS iterations.
 STALL_REL = 1e-4
