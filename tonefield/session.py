@@ -58,4 +58,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(storage_root(df.sparkSession) + "/tonefield/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes its input unless that input is cached.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
