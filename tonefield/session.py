@@ -30,15 +30,13 @@ def build_session(
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for stores, sinks and checkpoints: the cluster's checkpoint dir."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    """Shared folder for stores, sinks and checkpoints.
+
+    The cluster's checkpoint dir if one is set, else a folder in the SQL warehouse, which executors
+    share too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
 
 
 def fresh_location(spark: SparkSession, kind: str) -> str:
@@ -46,6 +44,13 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return f"{storage_root(spark)}/tonefield/{kind}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` as a table in the storage root: computed once, and safe from lost executors."""
+    path = fresh_location(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side; larger sides use a shuffled join."""
     if df.limit(max_rows + 1).count() <= max_rows:
