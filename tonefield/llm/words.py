@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +39,17 @@ def split_words(text: pa.Array, table: bytes = LOWER_CASE) -> tuple[pa.Array, np
     return words, ends
 
 
+def portions(batch: pa.RecordBatch, column: str, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose ``column`` holds about ``size`` bytes; a row is never divided."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        limit = (ends[at - 1] if at else 0) + size
+        to = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of ``values`` in each range that ``ends`` delimits; 0 for an empty range."""
     out = np.zeros(len(ends) - 1, dtype=values.dtype)
