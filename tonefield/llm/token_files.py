@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,9 @@ from tonefield.session import fresh_location
 from tonefield.sources.tables import read_table
 
 END_ID = 2
-FILE_SCHEMA = "doc_id long, part int, part_start long, ids array<int>"
+#: Encoded pieces that a Python worker keeps, about 200 bytes each, before it starts anew.
+KNOWN_PIECES = 800_000
+FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "orc.row.index.stride": "10000"}
 LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 MARKS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
@@ -41,13 +44,14 @@ def default_tokenizer() -> str:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def _tokenizer(path: str) -> tuple:
+    """The tokenizer of a file, and ids of the pieces that this Python worker has met."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return tokenizer, {}
 
 
 def piece_starts(data: np.ndarray) -> np.ndarray:
@@ -69,10 +73,10 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     return start
 
 
-def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, and offsets that delimit each text's ids.
 
-    Texts are cut into pieces at white space; each different piece goes through the tokenizer once.
+    Texts are cut into pieces; only a piece that ``known`` lacks goes through the tokenizer.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -86,9 +90,15 @@ def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     at = np.append(np.flatnonzero(start), high - low)
     pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), data.slice(low))
     pieces = pieces.dictionary_encode()
-    known = [e.ids for e in tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
-    flat = np.fromiter((i for ids in known for i in ids), dtype=np.int32, count=int(sizes.sum()))
+    different = pieces.dictionary.to_pylist()
+    if len(known) > KNOWN_PIECES:
+        known.clear()
+    new = [p for p in different if p not in known]
+    for piece, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[piece] = array("i", encoding.ids).tobytes()
+    packed = [known[p] for p in different]
+    sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
+    flat = np.frombuffer(b"".join(packed), dtype=np.int32)
     which = pieces.indices.to_numpy()
     counts = sizes[which]
     ends = np.append(0, np.cumsum(counts))
@@ -104,14 +114,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, sent = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for batch in portions(whole, "text"):
-                ids, ends = encode(batch["text"], _tokenizer(tokenizer))
+            for batch in portions(whole, "text", 8 << 20):
+                ids, ends = encode(batch["text"], *_tokenizer(tokenizer))
                 ids = np.insert(ids, ends[1:], end_id).astype(np.int32)
                 ends = ends + np.arange(len(ends))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array(np.full(len(batch), part, np.int32)), pa.array(sent + ends[:-1]),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
-                    names=["doc_id", "part", "part_start", "ids"])
+                     pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
+                    names=["doc_id", "part", "part_start", "n_tokens", "ids"])
                 sent += int(ends[-1])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -131,15 +141,10 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the files under ``path``: start in the whole stream, ids, and their checksum."""
-    rows = spark.read.schema(FILE_SCHEMA).orc(path).mapInArrow(
+    files = spark.read.schema(FILE_SCHEMA).orc(path)
+    rows = files.select("doc_id", "part", "part_start", "ids").mapInArrow(
         _checksums, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
-    parts = (
-        spark.read.schema(FILE_SCHEMA).orc(path).groupBy("part").agg(F.max("part_start").alias("last"))
-    )
-    # Only the last document of each file is read for its length.
-    last = spark.read.schema(FILE_SCHEMA).orc(path).select(
-        "part", F.col("part_start").alias("last"), F.size("ids").alias("n"))
-    totals = last.join(parts, ["part", "last"]).groupBy("part").agg((F.max("last") + F.max("n")).alias("total"))
+    totals = files.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(F.col("part").alias("of"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     return rows.join(bases, F.col("part") == F.col("of")).select(
