@@ -126,10 +126,12 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mix takes, one row for each time that it takes them.
 
-    ``doc_id`` identifies a row of ``docs``.
+    Rows that share ``doc_id``, source and size are taken as often as the most taken of them.
     """
-    plan = fair_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    times = plan.filter("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return docs.join(times, F.col("doc_id") == F.col("taken_id")).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "times")).alias("__copy")).drop("__copy")
+    size = word_count(F.col("text"))
+    plan = fair_mix(docs.select("doc_id", "source", size.alias("size"))).filter("taken > 0")
+    times = plan.groupBy("doc_id", "source", "size").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    times = times.select(*(F.col(c).alias(f"__{c}") for c in times.columns))
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & F.col("source").eqNullSafe(F.col("__source"))
+    return docs.join(times, same & (size == F.col("__size"))).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), "__times")).alias("__copy")).drop("__copy")

@@ -191,6 +191,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group of near duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group of near duplicates.
+
+    Rows without an id stay if their whole group has none.
+    """
+    kept = near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("__kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
