@@ -44,10 +44,10 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return f"{storage_root(spark)}/tonefield/{kind}/{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, kind: str) -> DataFrame:
+def written(df: DataFrame, kind: str, **options: str) -> DataFrame:
     """``df`` as a table in the storage root: computed once, and safe from lost executors."""
     path = fresh_location(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
