@@ -39,6 +39,7 @@ TOKEN_SCHEMA = "portion long, doc_ids array<long>, ends array<long>, training ar
 MESSAGE_SCHEMA = "part int, portion long, kind int, a binary, b binary, c binary, d binary"
 COUNTS, WEIGHTS, PAIRS, SUCCESSORS, TOTALS = range(5)  # kinds of messages
 END = np.uint64(xxhash.xxh64_intdigest(b""))
+CODEC = pa.Codec("zstd", compression_level=6)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,12 +47,12 @@ def pack(values: np.ndarray) -> bytes:
     """Numbers as compressed planes of their first, second, ... bytes, after type and length."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     head = f"{values.dtype.str}{len(values)}".encode().ljust(16)
-    return head + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return head + CODEC.compress(planes.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
     kind, n = np.dtype(data[:3].decode()), int(data[3:16])
-    planes = pa.decompress(data[16:], decompressed_size=n * kind.itemsize, codec="zstd", asbytes=True)
+    planes = CODEC.decompress(data[16:], decompressed_size=n * kind.itemsize, asbytes=True)
     return np.frombuffer(planes, np.uint8).reshape(kind.itemsize, n).T.copy().view(kind).ravel()
 
 
