@@ -21,18 +21,18 @@ COLLOCATION_THRESHOLD = 30.0
 TOP_TERMS = 200
 
 
-def _log_l(k: F.Column, n: F.Column, x: F.Column) -> F.Column:
-    """log-likelihood of k successes in n trials at rate x (rates clipped away from 0 and 1)."""
-    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
+def dunning_score(c12: F.Column, c1: F.Column, c2: F.Column, n: F.Column) -> F.Column:
+    """Log-likelihood ratio that word 2 follows word 1 more often than chance.
 
+    Twice the sum over the four cells (word 1 or not, word 2 or not) of observed x log(observed / expected).
+    """
 
-def dunning_score(c12: F.Column, c1: F.Column, c2: F.Column, n: F.Column) -> F.Column:
-    """Log-likelihood ratio that word 2 follows word 1 more often than chance (Dunning 1993)."""
-    p = c2 / n
-    p1 = c12 / c1
-    p2 = (c2 - c12) / (n - c1)
-    ll = _log_l(c12, c1, p) + _log_l(c2 - c12, n - c1, p) - _log_l(c12, c1, p1) - _log_l(c2 - c12, n - c1, p2)
-    return -2 * ll
+    def cell(observed: F.Column, row: F.Column, column: F.Column) -> F.Column:
+        ratio = F.try_divide(observed * n, row * column)
+        return F.when((observed > 0) & (ratio > 0), observed * F.log(ratio)).otherwise(F.lit(0.0))
+
+    return 2 * (cell(c12, c1, c2) + cell(c1 - c12, c1, n - c2) + cell(c2 - c12, n - c1, c2)
+                + cell(n - c1 - c2 + c12, n - c1, n - c2))
 
 
 def term_weights(docs: DataFrame, text_col: str, stop_list: DataFrame, k: int = TOP_TERMS) -> DataFrame:

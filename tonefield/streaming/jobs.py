@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from tonefield.plans.ensembles import fitted_ensemble
 from tonefield.session import fresh_location
 from tonefield.sources.tables import read_table
+from tonefield.store import _fs
 from tonefield.streaming import posts as sp
 
 
-def _source(data_dir: str) -> sp.StreamSource:
-    return sp.StreamSource(path=data_dir, file_glob="post_feed.parquet")
+def _source(spark: SparkSession, data_dir: str) -> sp.StreamSource:
+    """The post log, whether it is a folder of files or a single file."""
+    base, table = data_dir.rstrip("/"), "post_feed.parquet"
+    fs, path, _ = _fs(spark, f"{base}/{table}")
+    if fs.getFileStatus(path).isDirectory():
+        return sp.StreamSource(path=f"{base}/{table}")
+    return sp.StreamSource(path=base, file_glob=table)
 
 
 def _run_twice(build) -> None:
@@ -31,7 +37,7 @@ def _run_twice(build) -> None:
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe with the declared schema and store every message unchanged."""
     out = fresh_location(spark, "streams")
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
     _run_twice(lambda: [sp._start(src.read(spark), f"{out}/sink", f"{out}/checkpoint", True)])
     return spark.read.schema(sp.POST_FEED_SCHEMA).parquet(f"{out}/sink")
 
@@ -39,7 +45,7 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish(spark: SparkSession, data_dir: str, sink_format: str = "parquet", sink_options: dict | None = None) -> DataFrame:
     """Forward each distinct message's raw payload, unchanged and without a key, to one output."""
     out = fresh_location(spark, "streams")
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
 
     def build():
         msgs = sp.distinct_stream(src.read(spark)).select(*sp.MESSAGE_KEY, "payload")
@@ -54,7 +60,7 @@ def stream_publish(spark: SparkSession, data_dir: str, sink_format: str = "parqu
 def stream_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts matching a keyword rule, one row per post and rule."""
     out = fresh_location(spark, "streams")
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
     rules = sp.parsed_rules(read_table(spark, data_dir, "track_rules"))
 
     def build():
@@ -68,7 +74,7 @@ def stream_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payloads of matching posts, published once per matched rule topic."""
     out = fresh_location(spark, "streams")
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
     rules = sp.parsed_rules(read_table(spark, data_dir, "track_rules"))
 
     def build():
@@ -82,7 +88,7 @@ def publish_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classified_stream(spark: SparkSession, data_dir: str, spec: str, out: str, continuous: bool = False):
     model = fitted_ensemble(spark, data_dir, spec)
     score = sp.stream_scorer(model, spark)
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
 
     def build():
         msgs = sp.distinct_stream(src.read(spark))
@@ -128,7 +134,7 @@ def stream_post_sentiment(spark: SparkSession, data_dir: str, continuous: bool =
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts of post texts, upserted per micro-batch into a table keyed by word."""
     out = fresh_location(spark, "streams")
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
     stops = sp.stop_word_list(read_table(spark, data_dir, "stop_words"))
 
     def build():
@@ -147,7 +153,7 @@ def stream_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_location(spark, "streams")
     model = fitted_ensemble(spark, data_dir, "nb_trio")
     score = sp.stream_scorer(model, spark)
-    src = _source(data_dir)
+    src = _source(spark, data_dir)
 
     def build():
         scored = score(sp.stream_texts(sp.distinct_stream(src.read(spark))))
