@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only the top-level text is read; a VARIANT keeps its JSON type so that a number or an
-# object under "text" is not mistaken for a string.
-POST_SCHEMA = "text VARIANT"
+
+def _one_object(payload: Column) -> Column:
+    """The payload as a variant inside an array, or null unless it is exactly one JSON value.
+
+    The parser stops after a first value; inside brackets, anything that follows it is an error.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "string").isNull(), whole)
 
 
 def parsed_text(payload: Column | str) -> Column:
-    """The variant under the top-level ``text`` key, or null."""
+    """The variant under the top-level ``text`` key, or null.
+
+    It keeps its JSON type, so that a number or an object under ``text`` is not mistaken for a string.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, POST_SCHEMA, {"mode": "PERMISSIVE"}).getField("text")
+    return F.try_variant_get(_one_object(p), "$[0].text", "variant")
 
 
 def text_is_string(text_variant: Column) -> Column:
@@ -30,6 +38,6 @@ def reject_reason(payload: Column | str, text_variant: Column) -> Column:
     return (
         F.when(text_is_string(text_variant), F.lit(None).cast("string"))
         .when(p.isNull() | p.rlike(r"^\s*$"), "empty")
-        .when(F.try_parse_json(p).isNull(), "malformed")
+        .when(_one_object(p).isNull(), "malformed")
         .otherwise("no_text")
     )
