@@ -97,3 +97,29 @@ def test_fold_problems_equal_separate_fits(spark):
     kept = spark.createDataFrame([(lab, f) for lab, f, fold, _ in with_folds if fold != 2], "label int, features array<int>")
     alone = linear.fit_batched(kept, V, [linear.Problem("squared_hinge")])[0]
     assert np.allclose(batched[0], alone[0], atol=1e-5) and abs(batched[1] - alone[1]) < 1e-5
+
+
+def test_fewer_rows_than_terms_gives_the_same_minimiser():
+    rng = np.random.default_rng(5)
+    X = (rng.random((12, 30)) < 0.3).astype(np.uint8)
+    X[3] = X[2]
+    labels = np.array([0, 1] * 6)
+    (w, b), = linear.fit_rows(X, labels, ["logistic"])
+    y = 2.0 * labels - 1.0
+    p = 1.0 / (1.0 + np.exp(y * (X @ w + b)))
+    assert np.abs(w - (y * p) @ X).max() < 1e-5 and abs((y * p).sum()) < 1e-5
+
+
+def test_rows_of_one_label_and_no_rows():
+    X = np.array([[1, 0, 1], [0, 0, 1]], dtype=np.uint8)
+    for w, b in linear.fit_rows(X, np.array([1, 1]), ["logistic", "hinge"]):
+        assert not w.any() and b > 0
+    assert linear.fit_rows(X[:0], np.array([]), ["squared_hinge"])[0][1] == 0.0
+
+
+def test_row_bound_uses_the_first_rows_in_sample_order(spark):
+    rows = [(lab, f, i) for i, (lab, f) in enumerate(_rows(11))]
+    df = spark.createDataFrame(rows, "label int, features array<int>, order_key int")
+    bounded = linear.fit_batched(df, V, [linear.Problem("squared_hinge")], max_rows=20)[0]
+    first = linear.fit_batched(df.where("order_key < 20"), V, [linear.Problem("squared_hinge")])[0]
+    assert np.allclose(bounded[0], first[0], atol=1e-6)

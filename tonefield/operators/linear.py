@@ -1,21 +1,20 @@
-"""Batched L-BFGS for L2-regularised linear classifiers on word-presence features.
+"""L2-regularised linear classifiers on word-presence features, one fit per Spark task.
 
-One Spark pass evaluates the loss and gradient of *every* open problem at once: several losses
-(members of an ensemble), several training subsets (cross-validation folds, learning-curve
-prefixes) or both. Each task turns its rows into a dense 0/1 block, multiplies it by the P x V
-weight matrix (Arrow batches, NumPy BLAS) and emits its partial sums in fixed-size chunks; a
-group-by on the chunk id adds the partials across tasks, so no task ever holds more than one
-chunk of every partition's output, and the driver receives P x (V + 1) numbers per pass, a size
-set by the parameters, not the data. The driver keeps each problem's L-BFGS history and line
-search, so problems that converge drop out of later passes.
+A job often needs many fits of the same rows: several losses (members of an ensemble), several
+cross-validation folds, several training sizes. The labelled rows are packed to one bit per term,
+broadcast once, and the fits are spread over the tasks. A fit uses at most ``max_rows`` labelled
+rows, those first in the seeded sample order, so the broadcast never exceeds
+``max_rows * n_terms / 8`` bytes (7.5 MB with the defaults) however large the corpus is.
 
 Objectives (y = +-1, m = w . x + b):
 
 * ``logistic``: 0.5 |w|^2 + sum log(1 + exp(-y m)), intercept free (C = 1);
 * ``squared_hinge``: 0.5 (|w|^2 + b^2) + sum max(0, 1 - y m)^2 (C = 1, intercept penalised);
-* ``hinge``: (1/n) sum max(0, 1 - y m) + 0.5 * 1e-4 |w|^2, intercept free; solved on a Huber-
-  smoothed hinge whose smoothing shrinks stage by stage (warm started), so the result's
-  objective is within a small fraction of the true minimum.
+* ``hinge``: (1/n) sum max(0, 1 - y m) + 0.5 * 1e-4 |w|^2, intercept free.
+
+The two smooth losses are minimised by Newton's method, the hinge loss by an interior-point method
+that stops on its duality gap. A fit that does not reach its tolerance raises ``ArithmeticError``.
+With a free intercept and rows of one label only there is no minimum; the fit then predicts that label.
 """
 
 from __future__ import annotations
@@ -28,468 +27,211 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOSS_CODES = {"logistic": 0, "squared_hinge": 1, "hinge": 2}
+LOSSES = ("logistic", "squared_hinge", "hinge")
 HINGE_L2 = 1e-4
-HINGE_SMOOTHING = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
-# L-BFGS iterations per intermediate smoothing stage of the hinge loss (warm starts).
-STAGE_ITERATIONS = 40
-# Newton iterations for the smooth losses, and the most bytes of partial Hessians that all
-# tasks of one pass may emit (the driver solves one (V+1) x (V+1) system per problem).
-NEWTON_ITERATIONS = 50
-HESSIAN_PARTIAL_BYTES = 128 << 20
-# A hinge stage ends once its unsmoothed objective has not improved by STALL_REL (relative)
-# for STALL_ITERATIONS iterations.
-STALL_REL = 1e-4
-STALL_ITERATIONS = 25
-# Step lengths (relative to the current trial step) evaluated together in one line-search pass.
-STEP_FACTORS = np.array([1.0, 0.5, 0.25])
-LINE_SEARCH_ROUNDS = 10
-# Training rows per partition of the cached table the passes read.
-ROWS_PER_PARTITION = 20_000
-# Doubles per partial-sum row: the group-by that adds partials has one group per chunk.
-CHUNK = 1 << 20
-ROW_BLOCK = 256
-# Partial sums are added on the driver when all tasks' partials together stay below this many
-# bytes; above it they are added by a group-by on the chunk id first.
-DIRECT_SUM_BYTES = 160 << 20
+MAX_ROWS = 20_000
+MAX_STEPS = 200
+GRADIENT_TOLERANCE = 1e-7
+GAP_TOLERANCE = 1e-4
+BLOCK_ROWS = 2048
 
 
 @dataclass(frozen=True)
 class Problem:
-    """One fit: a loss and a subset of the training rows.
-
-    ``exclude_fold`` leaves that fold out (0: keep all rows); with ``max_rank`` only rows whose
-    sample-order position among rows outside that fold is at most ``max_rank`` are kept.
-    """
+    """One fit: a loss, the fold left out (0: none) and the last rank kept outside that fold."""
 
     loss: str
     exclude_fold: int = 0
     max_rank: int | None = None
 
 
-def _partial_sums(n_terms: int, bc):
-    v1 = n_terms + 1
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        W, codes, excl, maxr, delta, with_hessian = bc.value
-        p = W.shape[0]
-        loss_sum = np.zeros(p)
-        count = np.zeros(p)
-        hinge_sum = np.zeros(p)
-        grad = np.zeros((p, v1))
-        hess = np.zeros((p, v1, v1)) if with_hessian else None
-        for pdf in batches:
-            for start in range(0, len(pdf), ROW_BLOCK):
-                blk = pdf.iloc[start : start + ROW_BLOCK]
-                nb = len(blk)
-                feats = [np.asarray(f, dtype=np.int64) for f in blk["features"]]
-                lengths = np.fromiter((len(f) for f in feats), dtype=np.int64, count=nb)
-                X = np.zeros((nb, v1))
-                if lengths.sum():
-                    X[np.repeat(np.arange(nb), lengths), np.concatenate(feats)] = 1.0
-                X[:, n_terms] = 1.0
-                fold = blk["fold"].to_numpy(dtype=np.int64)
-                ranks = np.stack([np.asarray(r, dtype=np.int64) for r in blk["rank_out"]])
-                member = np.ones((nb, p), dtype=bool)
-                has_excl = excl > 0
-                if has_excl.any():
-                    member[:, has_excl] = fold[:, None] != excl[None, has_excl]
-                    col = np.clip(excl - 1, 0, ranks.shape[1] - 1)
-                    limited = maxr >= 0
-                    if limited.any():
-                        r = ranks[:, col[limited]]
-                        member[:, limited] &= r <= maxr[None, limited]
-                y = (2.0 * blk["label"].to_numpy(dtype=np.float64) - 1.0)[:, None]
-                z = y * (X @ W.T)
-                loss = np.empty_like(z)
-                dz = np.empty_like(z)
-                for code in np.unique(codes):
-                    cols = codes == code
-                    zc = z[:, cols]
-                    if code == 0:
-                        loss[:, cols] = np.logaddexp(0.0, -zc)
-                        dz[:, cols] = -0.5 * (1.0 - np.tanh(zc / 2.0))
-                    elif code == 1:
-                        t = np.maximum(0.0, 1.0 - zc)
-                        loss[:, cols] = t * t
-                        dz[:, cols] = -2.0 * t
-                    else:
-                        d = delta[cols][None, :]
-                        t = 1.0 - zc
-                        loss[:, cols] = np.where(t <= 0, 0.0, np.where(t < d, t * t / (2 * d), t - d / 2))
-                        dz[:, cols] = -np.clip(t / d, 0.0, 1.0)
-                mask = member.astype(np.float64)
-                loss_sum += (loss * mask).sum(axis=0)
-                hinge_sum += (np.maximum(0.0, 1.0 - z) * mask).sum(axis=0)
-                count += mask.sum(axis=0)
-                grad += ((dz * y) * mask).T @ X
-                if with_hessian:
-                    for k in range(p):
-                        if codes[k] == 0:
-                            s = 0.5 * (1.0 + np.tanh(z[:, k] / 2.0))
-                            d2 = s * (1.0 - s)
-                        else:
-                            d2 = 2.0 * (z[:, k] < 1.0)
-                        hess[k] += (X * (d2 * mask[:, k])[:, None]).T @ X
-        parts = [loss_sum, count, hinge_sum, grad.ravel()]
-        if with_hessian:
-            upper = np.triu_indices(v1)
-            parts.append(hess[:, upper[0], upper[1]].ravel())
-        flat = np.concatenate(parts)
-        n_chunks = (len(flat) + CHUNK - 1) // CHUNK
-        yield pd.DataFrame(
-            {
-                "chunk": np.arange(n_chunks, dtype=np.int32),
-                "data": [flat[i * CHUNK : (i + 1) * CHUNK].tobytes() for i in range(n_chunks)],
-            }
-        )
-
-    return run
-
-
-def _chunk_adder():
-    """Sum of the partial chunks with one id (a closure, so tasks need not import this package)."""
-
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf["data"]], axis=0)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
-
-    return add
-
-
-class _Evaluator:
-    def __init__(self, rows: DataFrame, n_terms: int):
+class _Design:
+    """Rows of a fit with a constant column, multiplied in blocks so that no copy is large."""
+
+    def __init__(self, rows: np.ndarray):
         self.rows = rows
-        self.n_terms = n_terms
-        self.sc = rows.sparkSession.sparkContext
-        self.n_parts = rows.rdd.getNumPartitions()
-        self.passes = 0
-
-    def hessian_fits(self, p: int) -> bool:
-        """Whether every task's partial Hessians for ``p`` problems fit the shuffle budget."""
-        return self.n_parts * p * (self.n_terms + 1) * (self.n_terms + 2) // 2 * 8 <= HESSIAN_PARTIAL_BYTES
-
-    def __call__(self, W, codes, excl, maxr, delta, hessian=False):
-        p = W.shape[0]
-        bc = self.sc.broadcast((W, codes, excl, maxr, delta, hessian))
-        v1 = self.n_terms + 1
-        width = self.n_terms + 4 + v1 * (v1 + 1) // 2 * hessian
-        try:
-            parts = self.rows.mapInPandas(_partial_sums(self.n_terms, bc), "chunk int, data binary")
-            if self.n_parts * p * width * 8 <= DIRECT_SUM_BYTES:
-                partials = parts.collect()
-                n_chunks = 1 + max(r["chunk"] for r in partials)
-                flat = np.concatenate(
-                    [
-                        np.sum([np.frombuffer(r["data"], dtype=np.float64) for r in partials if r["chunk"] == c], axis=0)
-                        for c in range(n_chunks)
-                    ]
-                )
-            else:
-                summed = parts.groupBy("chunk").applyInPandas(_chunk_adder(), "chunk int, data binary").collect()
-                flat = np.concatenate(
-                    [np.frombuffer(r["data"], dtype=np.float64) for r in sorted(summed, key=lambda r: r["chunk"])]
-                )
-        finally:
-            bc.destroy()
-        self.passes += 1
-        grad = flat[3 * p : 3 * p + p * v1].reshape(p, v1)
-        hess = None
-        if hessian:
-            upper = np.triu_indices(v1)
-            hess = np.zeros((p, v1, v1))
-            packed = flat[3 * p + p * v1 :].reshape(p, -1)
-            hess[:, upper[0], upper[1]] = packed
-            hess[:, upper[1], upper[0]] = packed
-        return flat[:p], flat[p : 2 * p], grad, flat[2 * p : 3 * p], hess
-
-
-def _objective(loss_sum, count, grad, W, codes):
-    """Add the regulariser (and the 1/n of the hinge objective) to the data terms."""
-    f = loss_sum.copy()
-    g = grad.copy()
-    for i, code in enumerate(codes):
-        w = W[i]
-        if code == 0:
-            f[i] += 0.5 * w[:-1] @ w[:-1]
-            g[i, :-1] += w[:-1]
-        elif code == 1:
-            f[i] += 0.5 * w @ w
-            g[i] += w
-        else:
-            n = max(count[i], 1.0)
-            f[i] = loss_sum[i] / n + 0.5 * HINGE_L2 * (w[:-1] @ w[:-1])
-            g[i] = grad[i] / n
-            g[i, :-1] += HINGE_L2 * w[:-1]
-    return f, g
-
-
-class _HingeTracker:
-    """The best unsmoothed hinge objective seen for each hinge problem, over every evaluated
-    point, and how many iterations have passed since it last improved by ``STALL_REL``."""
-
-    def __init__(self, W0: np.ndarray):
-        p = W0.shape[0]
-        self.best = np.full(p, np.inf)
-        self.best_W = W0.copy()
-        self.calm = np.zeros(p, dtype=np.int64)
-        self.improved = np.zeros(p, dtype=bool)
-
-    def observe(self, ids, W, codes, count, hinge_sum) -> None:
-        for r, i in enumerate(ids):
-            if codes[r] != LOSS_CODES["hinge"]:
-                continue
-            w = W[r]
-            value = hinge_sum[r] / max(count[r], 1.0) + 0.5 * HINGE_L2 * (w[:-1] @ w[:-1])
-            if value < self.best[i]:
-                if not value >= self.best[i] * (1.0 - STALL_REL):
-                    self.improved[i] = True
-                self.best[i] = value
-                self.best_W[i] = w
-
-    def stalled_after_iteration(self, i: int) -> bool:
-        self.calm[i] = 0 if self.improved[i] else self.calm[i] + 1
-        self.improved[i] = False
-        return self.calm[i] >= STALL_ITERATIONS
-
-    def start_stage(self, ids) -> None:
-        self.calm[ids] = 0
-
-
-def _lbfgs(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol, memory=12, ids=None, tracker=None):
-    p, dim = W0.shape
-    W = W0.copy()
-    ids = np.arange(p) if ids is None else np.asarray(ids)
-
-    def objective(Wx, rows):
-        loss_sum, count, grad, hinge_sum, _ = evaluate(Wx, codes[rows], excl[rows], maxr[rows], delta[rows])
-        if tracker is not None:
-            tracker.observe(ids[rows], Wx, codes[rows], count, hinge_sum)
-        return _objective(loss_sum, count, grad, Wx, codes[rows])
-
-    f, g = objective(W, np.arange(p))
-    hist_s = [[] for _ in range(p)]
-    hist_y = [[] for _ in range(p)]
-    active = np.array([np.abs(g[i]).max() > gtol for i in range(p)])
-    for _ in range(max_iter):
-        idx = np.flatnonzero(active)
-        if len(idx) == 0:
-            break
-        D = np.zeros((len(idx), dim))
-        for a, i in enumerate(idx):
-            q = -g[i].copy()
-            alphas = []
-            for s, yv in zip(reversed(hist_s[i]), reversed(hist_y[i])):
-                rho = 1.0 / (yv @ s)
-                al = rho * (s @ q)
-                alphas.append((al, rho, s, yv))
-                q -= al * yv
-            if hist_s[i]:
-                s, yv = hist_s[i][-1], hist_y[i][-1]
-                q *= (s @ yv) / (yv @ yv)
-            else:
-                q /= max(np.abs(g[i]).max(), 1.0)
-            for al, rho, s, yv in reversed(alphas):
-                be = rho * (yv @ q)
-                q += (al - be) * s
-            if q @ g[i] >= 0:
-                q = -g[i] / max(np.abs(g[i]).max(), 1.0)
-                hist_s[i].clear()
-                hist_y[i].clear()
-            D[a] = q
-        step = np.ones(len(idx))
-        pending = np.ones(len(idx), dtype=bool)
-        new_f = f[idx].copy()
-        new_g = g[idx].copy()
-        # Backtracking line search that tries several step lengths per pass: every pending
-        # problem evaluates ``step * STEP_FACTORS`` together and keeps the longest step that
-        # passes the Armijo test, so an iteration usually costs one pass.
-        n_try = len(STEP_FACTORS)
-        for _ls in range(LINE_SEARCH_ROUNDS):
-            sel = np.flatnonzero(pending)
-            if len(sel) == 0:
+        self.width = rows.shape[1] + 1
+
+    def _blocks(self):
+        for start in range(0, len(self.rows), BLOCK_ROWS):
+            part = self.rows[start : start + BLOCK_ROWS]
+            yield slice(start, start + len(part)), np.column_stack([part, np.ones(len(part))])
+
+    def margins(self, v: np.ndarray) -> np.ndarray:
+        return np.concatenate([block @ v for _, block in self._blocks()])
+
+    def combine(self, u: np.ndarray) -> np.ndarray:
+        return sum(u[at] @ block for at, block in self._blocks())
+
+    def gram(self, weights: np.ndarray) -> np.ndarray:
+        total = np.zeros((self.width, self.width))
+        for at, block in self._blocks():
+            block *= np.sqrt(weights[at])[:, None]
+            total += block.T @ block
+        return total
+
+
+def _smooth_loss(loss: str, ym: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Summed loss with its first and second derivatives by the signed margin."""
+    if loss == "logistic":
+        p = 0.5 * (1.0 - np.tanh(0.5 * ym))
+        return np.logaddexp(0.0, -ym).sum(), -p, p * (1.0 - p)
+    short = np.maximum(0.0, 1.0 - ym)
+    return (short**2).sum(), -2.0 * short, 2.0 * (short > 0)
+
+
+def _newton(design: _Design, y: np.ndarray, loss: str) -> np.ndarray:
+    penalty = np.ones(design.width)
+    penalty[-1] = float(loss == "squared_hinge")
+
+    def evaluate(v):
+        total, slope, curvature = _smooth_loss(loss, y * design.margins(v))
+        return total + 0.5 * (penalty * v) @ v, penalty * v + design.combine(y * slope), curvature
+
+    v = np.zeros(design.width)
+    value, gradient, curvature = evaluate(v)
+    for _ in range(MAX_STEPS):
+        if np.linalg.norm(gradient) <= GRADIENT_TOLERANCE:
+            return v
+        step = -np.linalg.solve(np.diag(penalty) + design.gram(curvature), gradient)
+        length, slope = 1.0, gradient @ step
+        while length > 1e-12:
+            trial = evaluate(v + length * step)
+            if trial[0] <= value + 1e-4 * length * slope + 1e-13 * abs(value):
                 break
-            rows = np.repeat(idx[sel], n_try)
-            steps = (step[sel, None] * STEP_FACTORS[None, :]).ravel()
-            trial = W[rows] + steps[:, None] * np.repeat(D[sel], n_try, axis=0)
-            tf, tg = objective(trial, rows)
-            ok = tf <= f[rows] + 1e-4 * steps * np.einsum("ij,ij->i", np.repeat(D[sel], n_try, axis=0), g[rows])
-            last = _ls == LINE_SEARCH_ROUNDS - 1
-            for b, s_i in enumerate(sel):
-                block = slice(b * n_try, (b + 1) * n_try)
-                hits = np.flatnonzero(ok[block])
-                if len(hits) or last:
-                    c = b * n_try + (hits[0] if len(hits) else n_try - 1)
-                    pending[s_i] = False
-                    step[s_i] = steps[c]
-                    new_f[s_i], new_g[s_i] = tf[c], tg[c]
-                else:
-                    step[s_i] *= STEP_FACTORS[-1] * 0.5
-        for a, i in enumerate(idx):
-            s = step[a] * D[a]
-            yv = new_g[a] - g[i]
-            W[i] += s
-            if s @ yv > 1e-12:
-                hist_s[i].append(s)
-                hist_y[i].append(yv)
-                if len(hist_s[i]) > memory:
-                    hist_s[i].pop(0)
-                    hist_y[i].pop(0)
-            converged = np.abs(new_g[a]).max() <= gtol
-            stalled = abs(f[i] - new_f[a]) <= 1e-15 * max(1.0, abs(f[i]))
-            f[i], g[i] = new_f[a], new_g[a]
-            if tracker is not None and codes[i] == LOSS_CODES["hinge"]:
-                stalled = tracker.stalled_after_iteration(ids[i]) or stalled
-            if converged or stalled:
-                active[i] = False
-    return W, f
-
-
-def _regulariser_hessian(code: int, dim: int) -> np.ndarray:
-    """Diagonal of the regulariser's Hessian: the logistic intercept is free, the squared-hinge
-    intercept is penalised like the weights."""
-    diag = np.ones(dim)
-    if code == 0:
-        diag[-1] = 0.0
-    return diag
-
-
-def _newton(evaluate, W0, codes, excl, maxr, delta, max_iter, gtol):
-    """Damped Newton with the exact (generalised, for the squared hinge) Hessian.
-
-    One pass sums loss, gradient and Hessian of every open problem; the driver solves the
-    (V+1) x (V+1) system, and one more pass tries several step lengths. Both losses are
-    1-strongly convex in the weights and smooth or piecewise quadratic, so a handful of
-    iterations reaches the gradient tolerance.
+            length *= 0.5
+        v = v + length * step
+        value, gradient, curvature = trial
+    raise ArithmeticError(f"{loss} fit did not converge in {MAX_STEPS} steps")
+
+
+def _interior_point(design: _Design, y: np.ndarray) -> np.ndarray:
+    """Minimise 0.5 |w|^2 + c sum(slack) with y m + slack - surplus = 1, slack and surplus >= 0."""
+    n = len(y)
+    c = 1.0 / (HINGE_L2 * n)
+    penalty = np.ones(design.width)
+    penalty[-1] = 0.0
+    v = np.zeros(design.width)
+    slack, surplus = np.full(n, 2.0), np.ones(n)
+    dual, rest = np.full(n, 0.5 * c), np.full(n, 0.5 * c)  # multipliers; they add up to c
+    centring = 0.3
+    for _ in range(MAX_STEPS):
+        ym, pull = y * design.margins(v), design.combine(y * dual)
+        primal_value = 0.5 * v[:-1] @ v[:-1] + c * np.maximum(0.0, 1.0 - ym).sum()
+        dual_value = dual.sum() - 0.5 * pull[:-1] @ pull[:-1]
+        if primal_value - dual_value <= GAP_TOLERANCE * primal_value and abs(pull[-1]) <= 1e-6 * c:
+            return v
+        target = centring * (dual @ surplus + rest @ slack) / (2 * n)
+        weight = 1.0 / (slack / rest + surplus / dual)
+        wanted = 1.0 - ym - target / rest + target / dual
+        residual = penalty * v - pull
+        matrix = np.diag(penalty) + design.gram(weight)
+        dv = np.linalg.solve(matrix, design.combine(y * weight * wanted) - residual)
+        d_dual = weight * (wanted - y * design.margins(dv))
+        d_surplus = (target - surplus * d_dual) / dual - surplus
+        d_slack = (target + slack * d_dual) / rest - slack
+        length = 1.0
+        for now, change in ((dual, d_dual), (rest, -d_dual), (surplus, d_surplus), (slack, d_slack)):
+            falling = change < 0
+            if falling.any():
+                length = min(length, 0.99 * np.min(-now[falling] / change[falling]))
+        v = v + length * dv
+        dual, rest = dual + length * d_dual, rest - length * d_dual
+        surplus, slack = surplus + length * d_surplus, slack + length * d_slack
+        centring = 0.1 if length > 0.8 else 0.5
+    raise ArithmeticError(f"hinge fit did not converge in {MAX_STEPS} steps")
+
+
+def fit_rows(presence: np.ndarray, labels: np.ndarray, losses: list[str]) -> list[tuple[np.ndarray, float]]:
+    """``(w, b)`` per loss for a 0/1 matrix of rows and their 0/1 labels.
+
+    With fewer rows than terms, the weights lie in the span of the rows, so the fit runs in an
+    orthonormal basis of that span: the same minimiser from smaller systems.
     """
-    p, dim = W0.shape
-    W = W0.copy()
-    active = np.ones(p, dtype=bool)
-    n_try = len(STEP_FACTORS)
-    for _ in range(max_iter):
-        idx = np.flatnonzero(active)
-        if len(idx) == 0:
-            break
-        loss_sum, count, grad, _, hess = evaluate(W[idx], codes[idx], excl[idx], maxr[idx], delta[idx], hessian=True)
-        f, g = _objective(loss_sum, count, grad, W[idx], codes[idx])
-        done = np.abs(g).max(axis=1) <= gtol
-        active[idx[done]] = False
-        todo = np.flatnonzero(~done)
-        if len(todo) == 0:
-            break
-        D = np.stack(
-            [-np.linalg.solve(hess[a] + np.diag(_regulariser_hessian(codes[idx[a]], dim)), g[a]) for a in todo]
-        )
-        step = np.ones(len(todo))
-        pending = np.ones(len(todo), dtype=bool)
-        for _ls in range(LINE_SEARCH_ROUNDS):
-            sel = np.flatnonzero(pending)
-            if len(sel) == 0:
-                break
-            rows = np.repeat(idx[todo[sel]], n_try)
-            steps = (step[sel, None] * STEP_FACTORS[None, :]).ravel()
-            dirs = np.repeat(D[sel], n_try, axis=0)
-            trial = W[rows] + steps[:, None] * dirs
-            tl, tc, tg, _, _ = evaluate(trial, codes[rows], excl[rows], maxr[rows], delta[rows])
-            tf, _ = _objective(tl, tc, tg, trial, codes[rows])
-            base = np.repeat(f[todo[sel]], n_try)
-            slope = np.einsum("ij,ij->i", dirs, np.repeat(g[todo[sel]], n_try, axis=0))
-            ok = tf <= base + 1e-4 * steps * slope
-            for b, s_i in enumerate(sel):
-                hits = np.flatnonzero(ok[b * n_try : (b + 1) * n_try])
-                if len(hits):
-                    pending[s_i] = False
-                    W[idx[todo[s_i]]] += steps[b * n_try + hits[0]] * D[s_i]
-                else:
-                    step[s_i] *= STEP_FACTORS[-1] * 0.5
-        for s_i in np.flatnonzero(pending):
-            active[idx[todo[s_i]]] = False
-    return W
-
-
-class _NoHessian:
-    """An evaluator without Hessian passes, so the remaining problems use L-BFGS."""
-
-    def __init__(self, evaluate):
-        self.evaluate = evaluate
-
-    def __call__(self, *args, **kwargs):
-        return self.evaluate(*args, **kwargs)
-
-
-def solve(evaluate, n_terms: int, problems: list[Problem], max_iter: int = 300, gtol: float = 1e-6):
-    """Run the batched L-BFGS given ``evaluate(W, codes, excl, maxr, delta)``, which returns the
-    summed loss, row count, gradient and unsmoothed hinge loss of every row of ``W``."""
-    p = len(problems)
-    codes = np.array([LOSS_CODES[pr.loss] for pr in problems])
-    excl = np.array([pr.exclude_fold for pr in problems], dtype=np.int64)
-    maxr = np.array([-1 if pr.max_rank is None else pr.max_rank for pr in problems], dtype=np.int64)
-    W = np.zeros((p, n_terms + 1))
-    delta = np.full(p, HINGE_SMOOTHING[-1])
-    newton = np.flatnonzero(codes != LOSS_CODES["hinge"])
-    fits = getattr(evaluate, "hessian_fits", lambda k: False)
-    if len(newton) and fits(len(newton)):
-        W[newton] = _newton(
-            evaluate, W[newton], codes[newton], excl[newton], maxr[newton], delta[newton], NEWTON_ITERATIONS, gtol
-        )
-        rest = np.flatnonzero(codes == LOSS_CODES["hinge"])
-        if len(rest):
-            solved = solve(_NoHessian(evaluate), n_terms, [problems[i] for i in rest], max_iter, gtol)
-            for i, (w, b) in zip(rest, solved):
-                W[i, :-1], W[i, -1] = w, b
-        return [(W[i, :-1].copy(), float(W[i, -1])) for i in range(p)]
-    smooth = codes == 2
-    tracker = _HingeTracker(W) if smooth.any() else None
-    if smooth.any():
-        sub = np.flatnonzero(smooth)
-        for d in HINGE_SMOOTHING[:-1]:
-            delta[smooth] = d
-            tracker.start_stage(sub)
-            Ws, _ = _lbfgs(
-                evaluate, W[sub], codes[sub], excl[sub], maxr[sub], delta[sub], STAGE_ITERATIONS, gtol * 10,
-                ids=sub, tracker=tracker,
-            )
-            W[sub] = Ws
-        delta[smooth] = HINGE_SMOOTHING[-1]
-        tracker.start_stage(sub)
-    W, _ = _lbfgs(evaluate, W, codes, excl, maxr, delta, max_iter, gtol, tracker=tracker)
-    if tracker is not None:
-        # A hinge fit is judged by its unsmoothed objective: keep the best point evaluated.
-        W[smooth] = tracker.best_W[smooth]
-    return [(W[i, :-1].copy(), float(W[i, -1])) for i in range(p)]
-
-
-def training_rows(train: DataFrame, k: int = 5) -> DataFrame:
-    """``label, features, fold, rank_out`` with defaults for the columns a plain fit lacks."""
-    cols = ["label", "features"]
-    fold = F.col("fold") if "fold" in train.columns else F.lit(0)
-    rank = (
-        F.transform("rank_out", lambda x: F.coalesce(x, F.lit(0)))
-        if "rank_out" in train.columns
-        else F.array_repeat(F.lit(0), k)
+    n, n_terms = presence.shape
+    y = 2.0 * labels - 1.0
+    basis = None
+    if 0 < n < n_terms:
+        basis, corner = np.linalg.qr(presence.T.astype(float))
+        presence = corner.T
+    design = _Design(presence)
+    fits = []
+    for loss in losses:
+        if n == 0:
+            fits.append((np.zeros(n_terms), 0.0))
+            continue
+        if loss != "squared_hinge" and abs(y.sum()) == n:
+            fits.append((np.zeros(n_terms), float(y[0])))
+            continue
+        v = _interior_point(design, y) if loss == "hinge" else _newton(design, y, loss)
+        fits.append((v[:-1] if basis is None else basis @ v[:-1], float(v[-1])))
+    return fits
+
+
+def _packed_rows(train: DataFrame, n_terms: int, max_rows: int) -> pd.DataFrame:
+    """At most ``max_rows`` rows ``label, fold, rank_out, bits``, first in sample order."""
+    fold = F.col("fold").cast("int") if "fold" in train.columns else F.lit(0)
+    ranks = F.col("rank_out") if "rank_out" in train.columns else F.array().cast("array<int>")
+    order = F.col("order_key") if "order_key" in train.columns else F.xxhash64("label", "features")
+    rows = train.select(
+        F.col("label").cast("int").alias("label"), "features", fold.alias("fold"), ranks.alias("rank_out"), order.alias("o")
     )
-    return train.select(*cols, fold.cast("int").alias("fold"), rank.alias("rank_out"))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = []
+            for features in batch["features"]:
+                present = np.zeros(n_terms, dtype=np.uint8)
+                present[np.asarray(features, dtype=np.int64)] = 1
+                bits.append(np.packbits(present).tobytes())
+            yield batch[["label", "fold", "rank_out"]].assign(bits=bits)
+
+    first = rows.orderBy("o", "features", "label").limit(max_rows)
+    return first.mapInPandas(pack, "label int, fold int, rank_out array<int>, bits binary").toPandas()
 
 
 def fit_batched(
-    train: DataFrame,
-    n_terms: int,
-    problems: list[Problem],
-    max_iter: int = 300,
-    gtol: float = 1e-6,
+    train: DataFrame, n_terms: int, problems: list[Problem], max_rows: int = MAX_ROWS
 ) -> list[tuple[np.ndarray, float]]:
     """Fit every problem; returns ``(w, b)`` per problem in order.
 
     ``train`` needs ``label`` (0/1) and ``features`` (term indices), plus ``fold`` and
-    ``rank_out`` when problems leave folds out or limit ranks. It is cached for the passes.
+    ``rank_out`` (the row's rank outside each fold) when problems leave folds out or limit ranks.
+    ``order_key``, if present, decides which rows are used beyond ``max_rows``.
     """
-    rows = training_rows(train)
-    n_rows = rows.count()
-    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    if rows.rdd.getNumPartitions() > wanted:
-        rows = rows.coalesce(wanted)
-    rows = rows.persist()
+    unknown = {p.loss for p in problems} - set(LOSSES)
+    if unknown:
+        raise ValueError(f"unknown losses: {sorted(unknown)}")
+    spark = train.sparkSession
+    rows = _packed_rows(train, n_terms, max_rows)
+    bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint8).reshape(len(rows), -(-n_terms // 8))
+    ranks = [np.asarray(r, dtype=np.int64) for r in rows["rank_out"]]
+    ranks = np.stack(ranks) if ranks else np.zeros((0, 0), dtype=np.int64)
+    shared = spark.sparkContext.broadcast((bits, rows["label"].to_numpy(), rows["fold"].to_numpy(), ranks))
+    subsets: dict[tuple, list[int]] = {}
+    for i, p in enumerate(problems):
+        subsets.setdefault((p.exclude_fold, p.max_rank), []).append(i)
+    work = [(fold, rank, ids, [problems[i].loss for i in ids]) for (fold, rank), ids in subsets.items()]
+    if len(work) == 1:  # a single subset: one task per loss
+        fold, rank, ids, losses = work[0]
+        work = [(fold, rank, [i], [loss]) for i, loss in zip(ids, losses)]
+    n_tasks = min(len(work), 4 * spark.sparkContext.defaultParallelism)
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, labels, folds, ranks = shared.value
+        for batch in batches:
+            for task in batch["id"]:
+                for fold, rank, ids, losses in work[task::n_tasks]:
+                    keep = folds != fold if fold else np.ones(len(labels), dtype=bool)
+                    if rank is not None:
+                        keep = keep & (ranks[:, fold - 1] <= rank)
+                    presence = np.unpackbits(bits[keep], axis=1, count=n_terms)
+                    fits = fit_rows(presence, labels[keep], losses)
+                    yield pd.DataFrame({"i": ids, "w": [w for w, _ in fits], "b": [b for _, b in fits]})
+
     try:
-        return solve(_Evaluator(rows, n_terms), n_terms, problems, max_iter, gtol)
+        found = spark.range(0, n_tasks, 1, n_tasks).mapInPandas(solve, "i int, w array<double>, b double").toPandas()
     finally:
-        rows.unpersist()
+        shared.destroy()
+    by_problem = {i: (np.asarray(w), b) for i, w, b in zip(found["i"], found["w"], found["b"])}
+    return [by_problem[i] for i in range(len(problems))]
