@@ -1,168 +1,176 @@
-"""Streaming jobs over a data folder's ``post_feed`` log, run to the end of the available input.
+"""Streaming jobs over a data folder's ``post_feed`` log.
 
-Each job builds its query with :mod:`tonefield.streaming.posts`, runs it with an
-``availableNow`` trigger (all available input, then stop) under a new checkpoint folder in the
-shared store, runs it a second time from the same checkpoint to show that a restart adds
-nothing, and returns the written output read back. ``continuous=True`` starts the same query on
-the 10-second processing-time trigger and returns it running.
+By default a job runs to the end of the available input under a new checkpoint folder in the shared
+store, runs a second time from the same checkpoint to show that a restart adds nothing, and returns
+the written output read back. With ``continuous=True`` it starts the same queries on the 10-second
+trigger and returns them running; ``tonefield.streaming.posts.stop_after_batch`` ends one cleanly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
+from tonefield.operators.wordstats import english_stop_words
 from tonefield.plans.ensembles import fitted_ensemble
 from tonefield.session import fresh_location
 from tonefield.sources.tables import read_table
 from tonefield.store import _fs
 from tonefield.streaming import posts as sp
 
+Output = DataFrame | list[StreamingQuery]
+
 
-def _source(spark: SparkSession, data_dir: str) -> sp.StreamSource:
-    """The post log, whether it is a folder of files or a single file."""
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post log as a stream, whether it is a folder of files or a single file."""
     base, table = data_dir.rstrip("/"), "post_feed.parquet"
     fs, path, _ = _fs(spark, f"{base}/{table}")
     if fs.getFileStatus(path).isDirectory():
-        return sp.StreamSource(path=f"{base}/{table}")
-    return sp.StreamSource(path=base, file_glob=table)
+        return sp.StreamSource(path=f"{base}/{table}").read(spark)
+    return sp.StreamSource(path=base, file_glob=table).read(spark)
 
 
-def _run_twice(build) -> None:
-    """Run the queries built by ``build`` to the end, then restart them from their checkpoints."""
+def _run(
+    start: Callable[[bool], list[StreamingQuery]], output: Callable[[], DataFrame], continuous: bool
+) -> Output:
+    if continuous:
+        return start(False)
     for _ in range(2):
-        sp.run_to_end(build())
+        sp.run_to_end(start(True))
+    return output()
 
 
-def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe with the declared schema and store every message unchanged."""
+def _to_folder(spark: SparkSession, rows: Callable[[], DataFrame], continuous: bool) -> Output:
+    """Append the stream that ``rows`` builds to a new folder."""
     out = fresh_location(spark, "streams")
-    src = _source(spark, data_dir)
-    _run_twice(lambda: [sp._start(src.read(spark), f"{out}/sink", f"{out}/checkpoint", True)])
-    return spark.read.schema(sp.POST_FEED_SCHEMA).parquet(f"{out}/sink")
+    return _run(
+        lambda now: [sp._start(rows(), f"{out}/sink", f"{out}/checkpoint", now)],
+        lambda: spark.read.parquet(f"{out}/sink"),
+        continuous,
+    )
 
 
-def stream_publish(spark: SparkSession, data_dir: str, sink_format: str = "parquet", sink_options: dict | None = None) -> DataFrame:
-    """Forward each distinct message's raw payload, unchanged and without a key, to one output."""
-    out = fresh_location(spark, "streams")
-    src = _source(spark, data_dir)
+def stream_source(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+    """Subscribe with the declared schema and store every message unchanged."""
+    return _to_folder(spark, lambda: _messages(spark, data_dir), continuous)
 
-    def build():
-        msgs = sp.distinct_stream(src.read(spark)).select(*sp.MESSAGE_KEY, "payload")
-        if sink_format == "kafka":
-            msgs = msgs.select(F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
-        return [sp._start(msgs, f"{out}/sink", f"{out}/checkpoint", True, sink_format, sink_options)]
 
-    _run_twice(build)
-    return spark.read.parquet(f"{out}/sink")
+def stream_publish(
+    spark: SparkSession, data_dir: str, kafka_options: dict | None = None, continuous: bool = False
+) -> Output:
+    """Forward each distinct message's raw payload, unchanged and without a key, to one output.
 
+    The output is a folder, or the Kafka topic that ``kafka_options`` names (``topic`` and
+    ``kafka.bootstrap.servers``).
+    """
+    def distinct():
+        return sp.distinct_stream(_messages(spark, data_dir)).select(*sp.MESSAGE_KEY, "payload")
 
-def stream_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts matching a keyword rule, one row per post and rule."""
+    if not kafka_options:
+        return _to_folder(spark, distinct, continuous)
     out = fresh_location(spark, "streams")
-    src = _source(spark, data_dir)
-    rules = sp.parsed_rules(read_table(spark, data_dir, "track_rules"))
+    servers = {k: v for k, v in kafka_options.items() if k != "topic"}
+
+    def start(now):
+        values = distinct().select(F.encode("payload", "UTF-8").alias("value"))
+        return [sp._start(values, "", f"{out}/checkpoint", now, "kafka", kafka_options)]
+
+    return _run(
+        start,
+        lambda: spark.read.format("kafka").options(**servers, subscribe=kafka_options["topic"]).load(),
+        continuous,
+    )
 
-    def build():
-        texts = sp.stream_texts(sp.distinct_stream(src.read(spark)))
-        return [sp._start(sp.track_matches(texts, rules), f"{out}/sink", f"{out}/checkpoint", True)]
 
-    _run_twice(build)
-    return spark.read.parquet(f"{out}/sink")
+def stream_track_filter(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+    """Posts matching a keyword rule, one row per post and rule."""
+    rules = read_table(spark, data_dir, "track_rules")
+    return _to_folder(
+        spark,
+        lambda: sp.track_matches(sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir))), rules),
+        continuous,
+    )
 
 
-def publish_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_tracked_posts(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
     """Raw payloads of matching posts, published once per matched rule topic."""
-    out = fresh_location(spark, "streams")
-    src = _source(spark, data_dir)
-    rules = sp.parsed_rules(read_table(spark, data_dir, "track_rules"))
+    rules = read_table(spark, data_dir, "track_rules")
 
-    def build():
-        texts = sp.stream_texts(sp.distinct_stream(src.read(spark)), keep_payload=True)
-        return [sp._start(sp.tracked_payloads(texts, rules), f"{out}/sink", f"{out}/checkpoint", True)]
+    def tracked():
+        texts = sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)), keep_payload=True)
+        return sp.tracked_payloads(texts, rules)
 
-    _run_twice(build)
-    return spark.read.parquet(f"{out}/sink").select("out_topic", *sp.MESSAGE_KEY, "payload")
+    return _to_folder(spark, tracked, continuous)
 
 
-def _classified_stream(spark: SparkSession, data_dir: str, spec: str, out: str, continuous: bool = False):
-    model = fitted_ensemble(spark, data_dir, spec)
-    score = sp.stream_scorer(model, spark)
-    src = _source(spark, data_dir)
+def _classify(spark: SparkSession, data_dir: str, spec: str, continuous: bool) -> Output:
+    """Classified posts in one folder, unusable messages with their reason in another beside it."""
+    out = fresh_location(spark, "streams")
+    score = sp.stream_scorer(fitted_ensemble(spark, data_dir, spec), spark)
 
-    def build():
-        msgs = sp.distinct_stream(src.read(spark))
-        scored = score(sp.stream_texts(msgs)).select(*sp.MESSAGE_KEY, "text", F.col("prediction").cast("int"))
-        rejects = sp.stream_rejects(msgs)
+    def start(now):
+        messages = sp.distinct_stream(_messages(spark, data_dir))
+        scored = score(sp.stream_texts(messages)).select(*sp.MESSAGE_KEY, "text", F.col("prediction").cast("int"))
         return [
-            sp._start(scored, f"{out}/sink", f"{out}/checkpoint", not continuous),
-            sp._start(rejects, f"{out}/rejects", f"{out}/rejects_checkpoint", not continuous),
+            sp._start(scored, f"{out}/sink", f"{out}/checkpoint", now),
+            sp._start(sp.stream_rejects(messages), f"{out}/rejects", f"{out}/rejects_checkpoint", now),
         ]
 
-    return build
+    return _run(start, lambda: spark.read.parquet(f"{out}/sink"), continuous)
 
 
-def stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_classify(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
     """Stateless scoring of every streamed post with the closed-form ensemble."""
-    out = fresh_location(spark, "streams")
-    _run_twice(_classified_stream(spark, data_dir, "nb_trio", out))
-    return spark.read.parquet(f"{out}/sink")
+    return _classify(spark, data_dir, "nb_trio", continuous)
 
 
-def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sink(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
     """Classified posts appended to a folder across restarts; rejects go to their own folder."""
-    return stream_classify(spark, data_dir)
+    return _classify(spark, data_dir, "nb_trio", continuous)
 
 
-def stream_rejects_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejects folder written next to the classified posts."""
-    out = fresh_location(spark, "streams")
-    _run_twice(_classified_stream(spark, data_dir, "nb_trio", out))
-    return spark.read.parquet(f"{out}/rejects")
+def stream_rejects_output(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+    """The rejects folder on its own: unusable messages with their reason."""
+    return _to_folder(spark, lambda: sp.stream_rejects(sp.distinct_stream(_messages(spark, data_dir))), continuous)
 
 
-def stream_post_sentiment(spark: SparkSession, data_dir: str, continuous: bool = False):
+def stream_post_sentiment(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
     """Posts scored with the saved five-member ensemble, with a rejects output."""
-    out = fresh_location(spark, "streams")
-    build = _classified_stream(spark, data_dir, "default", out, continuous)
-    if continuous:
-        return build()
-    _run_twice(build)
-    return spark.read.parquet(f"{out}/sink")
+    return _classify(spark, data_dir, "default", continuous)
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
     """Running word counts of post texts, upserted per micro-batch into a table keyed by word."""
     out = fresh_location(spark, "streams")
-    src = _source(spark, data_dir)
-    stops = sp.stop_word_list(read_table(spark, data_dir, "stop_words"))
+    stops = english_stop_words(read_table(spark, data_dir, "stop_words"))
 
-    def build():
-        texts = sp.stream_texts(sp.distinct_stream(src.read(spark)))
+    def start(now):
+        texts = sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)))
         counts = sp.word_stream(texts, stops).groupBy("word").agg(F.count(F.lit(1)).alias("frequency"))
-        return [sp.start_upsert(counts, f"{out}/table", f"{out}/checkpoint", True)]
+        return [sp.start_upsert(counts, f"{out}/table", ["word"], f"{out}/checkpoint", now)]
 
-    _run_twice(build)
-    return sp.keyed_table(spark, f"{out}/table", ["word"]).select("word", "frequency")
+    return _run(start, lambda: sp.keyed_table(spark, f"{out}/table", ["word"]), continuous)
 
 
-def stream_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_share(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
     """Running counts per topic and predicted class, upserted per micro-batch; shares at the end."""
-    from pyspark.sql.window import Window
-
     out = fresh_location(spark, "streams")
-    model = fitted_ensemble(spark, data_dir, "nb_trio")
-    score = sp.stream_scorer(model, spark)
-    src = _source(spark, data_dir)
-
-    def build():
-        scored = score(sp.stream_texts(sp.distinct_stream(src.read(spark))))
-        counts = scored.groupBy("topic", "prediction").agg(F.count(F.lit(1)).alias("n_posts"))
-        return [sp.start_upsert(counts, f"{out}/table", f"{out}/checkpoint", True)]
-
-    _run_twice(build)
-    table = sp.keyed_table(spark, f"{out}/table", ["topic", "prediction"])
-    total = F.sum("n_posts").over(Window.partitionBy("topic"))
-    return table.select(
-        "topic", F.col("prediction").cast("int"), "n_posts", (F.col("n_posts") / total).cast("double").alias("share")
-    )
+    key = ["topic", "prediction"]
+    score = sp.stream_scorer(fitted_ensemble(spark, data_dir, "nb_trio"), spark)
+
+    def start(now):
+        scored = score(sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir))))
+        counts = scored.groupBy(*key).agg(F.count(F.lit(1)).alias("n_posts"))
+        return [sp.start_upsert(counts, f"{out}/table", key, f"{out}/checkpoint", now)]
+
+    def shares():
+        total = F.sum("n_posts").over(Window.partitionBy("topic"))
+        return sp.keyed_table(spark, f"{out}/table", key).select(
+            "topic", F.col("prediction").cast("int"), "n_posts", (F.col("n_posts") / total).alias("share")
+        )
+
+    return _run(start, shares, continuous)

@@ -3,34 +3,35 @@
 The source is a broker topic (``format="kafka"`` with its options) or, offline, a folder of
 Parquet message logs with the declared schema; nothing is inferred. Every query writes through a
 checkpoint in the shared storage folder, so a restart resumes after the last committed batch
-and neither loses nor repeats a message (file sinks are exactly-once; the keyed tables are
-written once per batch id and re-runs of a batch id are skipped).
+and neither loses nor repeats a message. File sinks are exactly-once; keyed tables commit one attempt
+per batch.
 
-Redelivered copies (same topic, partition and offset, same arrival time) are dropped with
-``dropDuplicatesWithinWatermark``: its state only spans the watermark delay, so it stays
-bounded however long the stream runs.
+Redelivered copies (same topic, partition and offset) are dropped however late they or the message
+arrive. The state for this holds one message key per message, never a payload; on a cluster, keep it
+on disk with the RocksDB state store, which ``tonefield.session.build_session`` selects.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonefield.functions.posts import parsed_text, reject_reason, text_is_string, text_value
 from tonefield.functions.text import ascii_words, corpus_tokens, scoring_tokens
 from tonefield.operators import ensemble as ens
+from tonefield.store import _fs, commit
 
 POST_FEED_SCHEMA = "msg_offset bigint, partition_no int, topic string, received_at timestamp, payload string"
 MESSAGE_KEY = ["topic", "partition_no", "msg_offset"]
 TRIGGER_INTERVAL = "10 seconds"
-# Copies of a message arrive together; late messages come up to two days after their batch.
-WATERMARK_DELAY = "2 days"
-RULE_LIMIT = 10_000
+# Every this many batches, a keyed table gets a full copy, so readers never go further back.
+FULL_COPY_EVERY = 50
 
 
 @dataclass
@@ -59,7 +60,7 @@ class StreamSource:
 
 
 def distinct_stream(messages: DataFrame) -> DataFrame:
-    return messages.withWatermark("received_at", WATERMARK_DELAY).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def stream_texts(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -77,57 +78,42 @@ def stream_rejects(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keyword rules
 
-def parsed_rules(rules: DataFrame) -> list[tuple[int, str, list[list[str]]]]:
-    """Rules as (rule_id, topic, phrases of words): lower-cased, split at commas and white space.
+def phrase_table(rules: DataFrame, label: list[str]) -> DataFrame:
+    """``*label, phrases, phrase_no, anchor``: one row per phrase of each label (a rule or a topic).
 
-    The rule table is configuration; it is collected after checking it has at most RULE_LIMIT
-    rows, so matching becomes a projection on every stream row instead of a join.
+    Tracks are lower-cased and split at commas into phrases and at white space into words. The
+    anchor is a phrase's longest word: a post without it cannot match, so posts join on it.
     """
-    phrases = F.filter(
-        F.transform(
-            F.split(F.lower("track"), ","),
-            lambda p: F.filter(F.split(p, r"[\s\p{Z}]+"), lambda w: w != ""),
-        ),
-        lambda p: F.size(p) > 0,
+    split = F.transform(
+        F.split(F.lower("track"), ","), lambda p: F.filter(F.split(p, r"[\s\p{Z}]+"), lambda w: w != "")
     )
-    rows = rules.select("rule_id", "topic", phrases.alias("phrases")).limit(RULE_LIMIT + 1).collect()
-    if len(rows) > RULE_LIMIT:
-        raise ValueError(f"more than {RULE_LIMIT} track rules")
-    return [(int(r["rule_id"]), r["topic"], [list(p) for p in r["phrases"]]) for r in rows]
-
-
-def matching_rules(tokens: Column, rules: list[tuple[int, str, list[list[str]]]]) -> Column:
-    """Array of (rule_id, rule_topic) structs whose rule matches the token array."""
-    hits = []
-    for rule_id, topic, phrases in rules:
-        if not phrases:
-            continue
-        cond = None
-        for phrase in phrases:
-            every = None
-            for w in phrase:
-                c = F.array_contains(tokens, F.lit(w))
-                every = c if every is None else every & c
-            cond = every if cond is None else cond | every
-        hits.append(F.when(cond, F.struct(F.lit(rule_id).alias("rule_id"), F.lit(topic).alias("rule_topic"))))
-    if not hits:
-        return F.array().cast("array<struct<rule_id:bigint,rule_topic:string>>")
-    return F.filter(F.array(*hits), lambda h: h.isNotNull())
-
-
-def track_matches(texts: DataFrame, rules: list) -> DataFrame:
-    """``topic, partition_no, msg_offset, rule_id, rule_topic`` for every post and matching rule."""
-    tokens = corpus_tokens("text")
-    return texts.select(*MESSAGE_KEY, F.explode(matching_rules(tokens, rules)).alias("m")).select(
-        *MESSAGE_KEY, F.col("m.rule_id").cast("long").alias("rule_id"), F.col("m.rule_topic").alias("rule_topic")
+    phrases = rules.select(*label, F.explode(split).alias("phrase")).where(F.size("phrase") > 0)
+    grouped = phrases.groupBy(*label).agg(F.collect_set("phrase").alias("phrases"))
+    longest = F.array_max(F.transform("phrase", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    return grouped.select("*", F.posexplode("phrases").alias("phrase_no", "phrase")).select(
+        *label, "phrases", "phrase_no", longest["word"].alias("anchor")
     )
 
 
-def tracked_payloads(texts_with_payload: DataFrame, rules: list) -> DataFrame:
+def matches(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each post once per label of ``phrases`` with a phrase whose words all occur in its text."""
+    tokens = texts.withColumn("_tokens", F.array_distinct(corpus_tokens("text")))
+    met = tokens.withColumn("anchor", F.explode("_tokens")).join(phrases, "anchor")
+    # A label can be met through several phrases; only its first matching phrase counts.
+    holds = F.transform("phrases", lambda p: F.size(F.array_except(p, F.col("_tokens"))) == 0)
+    return met.where(F.array_position(holds, True) == F.col("phrase_no") + 1)
+
+
+def track_matches(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``topic, partition_no, msg_offset, rule_id, rule_topic`` for every post and matching rule."""
+    named = rules.select("rule_id", F.col("topic").alias("rule_topic"), "track")
+    return matches(texts, phrase_table(named, ["rule_id", "rule_topic"])).select(*MESSAGE_KEY, "rule_id", "rule_topic")
+
+
+def tracked_payloads(texts_with_payload: DataFrame, rules: DataFrame) -> DataFrame:
     """``out_topic, topic, partition_no, msg_offset, payload``: each message once per matched topic."""
-    tokens = corpus_tokens("text")
-    topics = F.array_distinct(F.transform(matching_rules(tokens, rules), lambda m: m["rule_topic"]))
-    return texts_with_payload.select(F.explode(topics).alias("out_topic"), *MESSAGE_KEY, "payload")
+    named = rules.select(F.col("topic").alias("out_topic"), "track")
+    return matches(texts_with_payload, phrase_table(named, ["out_topic"])).select("out_topic", *MESSAGE_KEY, "payload")
 
 
 # ---------------------------------------------------------------- stateless scoring
@@ -142,8 +128,7 @@ def stream_scorer(model: ens.Ensemble, spark: SparkSession):
     def score(texts: DataFrame) -> DataFrame:
         tok = texts.withColumn("_tokens", scoring_tokens("text"))
         vec = cv.transform(tok)
-        present = F.transform(vector_to_array("_vec"), lambda v, i: F.when(v > 0, i))
-        feats = vec.withColumn("features", F.filter(present, lambda i: i.isNotNull())).drop("_tokens", "_vec")
+        feats = vec.withColumn("features", F.unwrap_udt("_vec")["indices"]).drop("_tokens", "_vec")
         return model.with_votes(feats)
 
     return score
@@ -167,43 +152,63 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _upsert_batches(sink: str):
-    """foreachBatch writer: the changed keyed rows of each batch, once per batch id."""
+def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Stop a running query once the micro-batch it is working on is finished."""
+    while query.isActive and query.status["isTriggerActive"]:
+        time.sleep(poll_seconds)
+    query.stop()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink}/batch_id={batch_id}"
-        fs_path = batch.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-        fs = fs_path.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(fs_path):
-            return
-        batch.write.mode("errorifexists").parquet(target)
 
-    return write
+def _committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
+    """Folder of each batch's committed attempt, from the last full copy on."""
+    fs, pattern, _ = _fs(spark, f"{sink}/batch_id=*/attempt=*/_COMMITTED")
+    folders = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
+    found = {int(f.getParent().getName().split("=")[1]): f.toString() for f in folders}
+    full = max((b for b in found if (b + 1) % FULL_COPY_EVERY == 0), default=0)
+    return {b: path for b, path in found.items() if b >= full}
 
 
 def keyed_table(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     """The latest value of every key over the upserted batches."""
-    from pyspark.sql.window import Window
+    paths = list(_committed_batches(spark, sink).values())
+    rows = spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+    return _latest(rows, key)
 
-    rows = spark.read.parquet(sink)
-    latest = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
-    return rows.withColumn("_r", latest).where("_r = 1").drop("_r", "batch_id")
 
+def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*key, "batch_id")]
+    return rows.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
-def start_upsert(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(sink))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
-    return writer.start()
 
+def upsert_batches(sink: str, key: list[str]):
+    """``foreachBatch`` writer: the changed keyed rows of each batch, committed once per batch id.
+
+    Every attempt has its own folder, so a retry after a half-written attempt just writes again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = _committed_batches(spark, sink)
+        if batch_id in earlier:
+            return
+        if (batch_id + 1) % FULL_COPY_EVERY == 0 and earlier:
+            old = keyed_table(spark, sink, key).withColumn("batch_id", F.lit(0))
+            batch = _latest(old.unionByName(batch.withColumn("batch_id", F.lit(1))), key)
+        attempt = f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.parquet(attempt)
+        commit(spark, attempt)
+
+    return write
 
-def word_stream(texts: DataFrame, stop_words: list[str]) -> DataFrame:
-    words = texts.select(F.explode(ascii_words("text")).alias("word"))
-    return words.where((F.length("word") > 1) & ~F.col("word").isin(*stop_words))
 
+def start_upsert(df: DataFrame, sink: str, key: list[str], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(upsert_batches(sink, key))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
+    return writer.start()
 
-def stop_word_list(stop_words: DataFrame, list_name: str = "english", limit: int = RULE_LIMIT) -> list[str]:
-    rows = stop_words.where(F.col("list_name") == list_name).select("word").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("stop list too large to inline")
-    return sorted(r["word"] for r in rows)
 
+def word_stream(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Words of two or more letters that are not in ``stop_words`` (a column ``word``)."""
+    words = texts.select(F.explode(ascii_words("text")).alias("word")).where(F.length("word") > 1)
+    return words.join(stop_words, "word", "left_anti")
