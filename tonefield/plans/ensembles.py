@@ -16,6 +16,7 @@ from tonefield import store
 from tonefield.operators import ensemble as ens
 from tonefield.operators import evaluation as ev
 from tonefield.operators import curves
+from tonefield.operators.samples import DEFAULT_FOLDS, DEFAULT_SEED
 from tonefield.operators.vocabulary import DEFAULT_SIZE
 from tonefield.plans.training import TrainingSet, review_training_set
 from tonefield.sources.tables import read_table
@@ -27,8 +28,10 @@ def _members(spark: SparkSession, data_dir: str, spec: str) -> list[ens.Member]:
     return ens.load_spec(read_table(spark, data_dir, "ensemble_members"), spec)
 
 
-def _params(data_dir: str, spec: str, ts_seed: int, k: int, size: int) -> dict:
+def _params(data_dir: str, spec: str, members: list[ens.Member], ts_seed: int, k: int, size: int) -> dict:
+    """What a saved model depends on; an edited spec therefore never scores with an older model."""
     return {"corpus": f"{data_dir.rstrip('/')}/review_files.parquet", "spec": spec, "seed": ts_seed, "folds": k,
+            "members": [[m.name, m.estimator] for m in members],
             "vocabulary_size": size, "token_rule": TOKEN_RULE, "test_fold": 1}
 
 
@@ -37,7 +40,7 @@ def train_and_save(spark: SparkSession, data_dir: str, spec: str, ts: TrainingSe
     members = _members(spark, data_dir, spec)
     ts = ts or review_training_set(spark, data_dir)
     fitted = ens.fit_members(members, ts.train(), ts.n_terms)
-    params = _params(data_dir, spec, ts.seed, ts.k, DEFAULT_SIZE)
+    params = _params(data_dir, spec, members, ts.seed, ts.k, ts.size)
     model = ens.Ensemble(fitted, ts.vocabulary, params)
     path = store.new_version(store.store_home(spark, "models", **params))
     model.save(path)
@@ -47,8 +50,7 @@ def train_and_save(spark: SparkSession, data_dir: str, spec: str, ts: TrainingSe
 
 def fitted_ensemble(spark: SparkSession, data_dir: str, spec: str = "default") -> ens.Ensemble:
     """The saved model for this corpus and spec, trained and saved first if none is stored."""
-    params = _params(data_dir, spec, 42, 5, DEFAULT_SIZE)
-    _members(spark, data_dir, spec)
+    params = _params(data_dir, spec, _members(spark, data_dir, spec), DEFAULT_SEED, DEFAULT_FOLDS, DEFAULT_SIZE)
     latest = store.latest_version(spark, store.store_home(spark, "models", **params))
     if latest:
         return ens.Ensemble.load(spark, latest)
@@ -63,13 +65,16 @@ def ensemble_spec_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_ensemble(spark: SparkSession, data_dir: str, spec: str = "default") -> DataFrame:
-    """Fit every member of the spec on the training folds; one row per fitted member."""
-    members = _members(spark, data_dir, spec)
+    """Fit every member of the spec on the training folds; one row per fitted member.
+
+    The fits are saved under the members' names as the newest model of the spec, so scoring jobs
+    use them from then on.
+    """
+    _members(spark, data_dir, spec)  # an invalid spec fails before any fit
     ts = review_training_set(spark, data_dir)
-    train = ts.train()
-    n_train = train.count()
-    fitted = ens.fit_members(members, train, ts.n_terms)
-    rows = [(m.pos, m.name, m.estimator, m.description, n_train) for m in fitted]
+    n_train = ts.train().count()
+    model, _ = train_and_save(spark, data_dir, spec, ts)
+    rows = [(m.pos, m.name, m.estimator, m.description, n_train) for m in model.members]
     return spark.createDataFrame(
         rows, "member_pos int, member_name string, estimator string, description string, n_train bigint"
     )
@@ -101,7 +106,7 @@ def model_store(spark: SparkSession, data_dir: str, spec: str = "nb_trio") -> Da
     """Save the fitted ensemble twice at one new location, reload it and score the held-out fold."""
     ts = review_training_set(spark, data_dir)
     model = _fit_in_memory(spark, data_dir, spec, ts)
-    model.params = _params(data_dir, spec, ts.seed, ts.k, DEFAULT_SIZE)
+    model.params = _params(data_dir, spec, model.members, ts.seed, ts.k, ts.size)
     path = store.new_version(store.store_home(spark, "models", **model.params))
     model.save(path)
     model.save(path)

@@ -7,11 +7,13 @@ Bayes fits are one counting pass; linear fits are batched passes over the same t
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonefield import store
 from tonefield.functions.text import corpus_tokens, scoring_tokens
 from tonefield.operators import ensemble as ens
 from tonefield.operators import evaluation as ev
@@ -34,6 +36,7 @@ class TrainingSet:
     id_col: str
     seed: int
     k: int
+    size: int = voc.DEFAULT_SIZE
 
     def train(self, test_fold: int = 1) -> DataFrame:
         return self.samples.where(F.col("fold") != test_fold)
@@ -42,7 +45,7 @@ class TrainingSet:
         return self.samples.where(F.col("fold") == test_fold)
 
 
-def _finish(vocabulary: DataFrame, samples: DataFrame, id_col: str, seed: int, k: int) -> TrainingSet:
+def _finish(docs: DataFrame, vocabulary: DataFrame, samples: DataFrame, id_col: str, seed: int, k: int, size: int) -> TrainingSet:
     """Checkpoint vocabulary and samples in the shared folder: every fit and fold reads them
     many times, a lost executor recomputes nothing upstream, and later plans stay small."""
     vocabulary = cut_lineage(vocabulary)
@@ -51,7 +54,8 @@ def _finish(vocabulary: DataFrame, samples: DataFrame, id_col: str, seed: int, k
     folds = smp.stratified_folds(samples, k, id_col)
     with_folds = cut_lineage(samples.join(folds.drop("label"), id_col))
     samples.unpersist()
-    return TrainingSet(vocabulary, n_terms, with_folds, id_col, seed, k)
+    docs.unpersist()
+    return TrainingSet(vocabulary, n_terms, with_folds, id_col, seed, k, size)
 
 
 def corpus(spark: SparkSession, data_dir: str, with_path: bool = False) -> DataFrame:
@@ -65,7 +69,7 @@ def review_training_set(
     docs = corpus(spark, data_dir).persist()
     vocabulary = voc.vocabulary_top(docs, size)
     samples = smp.build_samples(docs, vocabulary, corpus_tokens("body"), "review_id", seed)
-    return _finish(vocabulary, samples, "review_id", seed, k)
+    return _finish(docs, vocabulary, samples, "review_id", seed, k, size)
 
 
 def document_training_set(
@@ -83,7 +87,7 @@ def document_training_set(
     vocabulary = voc.vocabulary_top(docs, size, "text")
     feats = voc.presence_features(docs, "doc_id", corpus_tokens("text"), vocabulary, keep=["label"])
     samples = feats.select("doc_id", "label", "features", smp.order_key("doc_id", seed).alias("order_key"))
-    return _finish(vocabulary, samples, "doc_id", seed, k)
+    return _finish(docs, vocabulary, samples, "doc_id", seed, k, size)
 
 
 # ---------------------------------------------------------------- corpus and features
@@ -301,29 +305,18 @@ VOCABULARY_TOKEN_RULE = "lower-cased runs of two or more Unicode letters, digits
 
 
 def vocabulary_store(spark: SparkSession, data_dir: str, size: int = voc.DEFAULT_SIZE) -> DataFrame:
-    """The stored vocabulary for (corpus, size, token rule): read when stored, else built and stored.
+    """The corpus's stored vocabulary, rebuilt and replaced when size or token rule differ.
 
-    A run with other parameters finds no stored entry under its parameter key and builds and
-    stores its own, so a vocabulary of another size is never returned.
+    A corpus has one entry. The rebuilt vocabulary becomes its newest version, the only one read.
     """
-    from tonefield import store
-
-    params = {
-        "corpus": f"{data_dir.rstrip('/')}/review_files.parquet",
-        "size": size,
-        "token_rule": VOCABULARY_TOKEN_RULE,
-    }
-    home = store.store_home(spark, "vocabularies", **params)
+    params = {"size": size, "token_rule": VOCABULARY_TOKEN_RULE}
+    home = store.store_home(spark, "vocabularies", corpus=f"{data_dir.rstrip('/')}/review_files.parquet")
     latest = store.latest_version(spark, home)
-    if latest is None:
+    if latest is None or json.loads(spark.read.parquet(f"{latest}/params").first()["params"]) != params:
         latest = store.new_version(home)
-        vocabulary = voc.vocabulary_top(corpus(spark, data_dir), size)
-        vocabulary.write.mode("errorifexists").parquet(f"{latest}/terms")
-        import json
-
-        spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").coalesce(1).write.parquet(
-            f"{latest}/params"
-        )
+        voc.vocabulary_top(corpus(spark, data_dir), size).write.parquet(f"{latest}/terms")
+        stored = spark.createDataFrame([(json.dumps(params),)], "params string")
+        stored.coalesce(1).write.parquet(f"{latest}/params")
         store.commit(spark, latest)
     return spark.read.parquet(f"{latest}/terms").select(
         F.col("idx").cast("int"), "term", F.col("frequency").cast("long")
