@@ -20,11 +20,11 @@ def test_frequent_words_with_one_hot_word(spark):
     counts = {"hot": 6000, **{f"w{i:04d}": 1 + i % 7 for i in range(3000)}}
     counts.update({f"mid{i}": 150 - i for i in range(100)})
     n = sum(counts.values())
-    got = sketches.frequent_words(_words(spark, counts), k=80, counters=200).collect()
+    got = sketches.frequent_words(_words(spark, counts), k=80, tracked=400).collect()
     assert got[0]["word"] == "hot" and [r["rank"] for r in got] == list(range(1, len(got) + 1))
     for r in got:
         true = counts[r["word"]]
-        assert true - n / 201 <= r["est_frequency"] <= true
+        assert abs(r["est_frequency"] - true) <= 3.5 * n / 400
 
 
 def test_approx_top_words_bounds(spark, small_dir):

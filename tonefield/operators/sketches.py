@@ -1,23 +1,12 @@
 """Bounded-memory word statistics: distinct-word estimate and frequent-word summary.
 
-``approx_distinct`` is Spark's HyperLogLog++ aggregate. ``frequent_words`` is a mergeable
-Misra-Gries summary (Misra and Gries 1982; Agarwal et al., "Mergeable summaries", 2012): each
-task keeps at most ``counters`` words, folding in exact per-batch counts and subtracting the
-(counters+1)-th largest count when it overflows. Partition summaries are then added by a
-group-by on the word, which keeps the error bound: every estimate undercounts the true
-frequency by at most N / (counters + 1), where N is the number of words. Memory per task is
-bounded by ``counters`` plus one Arrow batch, whatever the number of distinct words.
+Both are Spark's own mergeable sketches, so memory does not grow with the number of distinct words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def approx_distinct(words: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -25,28 +14,13 @@ def approx_distinct(words: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     return words.agg(F.approx_count_distinct("word", relative_sd).cast("double").alias("approx_distinct"))
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = np.partition(summary.to_numpy(), len(summary) - counters - 1)[len(summary) - counters - 1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "est": summary.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def frequent_words(words: DataFrame, k: int = 80, counters: int = 2000) -> DataFrame:
-    """``rank, word, est_frequency``: the ``k`` words with the highest Misra-Gries estimates.
+def frequent_words(words: DataFrame, k: int = 80, tracked: int = 10_000) -> DataFrame:
+    """``rank, word, est_frequency``: the ``k`` most frequent words by a sketch of ``tracked`` words.
 
-    With ``counters`` = 2000 each estimate is within N/2001 of the true count, so every word
-    clearly above the k-th frequency is returned and none clearly below it.
+    An estimate is off by at most 3.5 / ``tracked`` of all words, 0.035% with the default.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, est long")
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est_frequency"))
-    top = merged.orderBy(F.desc("est_frequency"), F.asc("word")).limit(k)
-    w = Window.orderBy(F.desc("est_frequency"), F.asc("word"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "est_frequency")
+    found = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("below"), t["item"].alias("word"))))
+    return found.select(F.posexplode(ordered).alias("place", "t")).select(
+        (F.col("place") + 1).alias("rank"), "t.word", (-F.col("t.below")).alias("est_frequency")
+    )

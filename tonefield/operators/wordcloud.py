@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tonefield.session import broadcast_if_small
+from tonefield.session import broadcast_if_small, written
 
 WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']+"
 COLLOCATION_THRESHOLD = 30.0
@@ -35,57 +36,58 @@ def dunning_score(c12: F.Column, c1: F.Column, c2: F.Column, n: F.Column) -> F.C
                 + cell(n - c1 - c2 + c12, n - c1, n - c2))
 
 
-def term_weights(docs: DataFrame, text_col: str, stop_list: DataFrame, k: int = TOP_TERMS) -> DataFrame:
-    """``term, kind, frequency, weight`` for the ``k`` heaviest words and collocations."""
+def term_weights(
+    docs: DataFrame, text_col: str, stop_list: DataFrame, k: int = TOP_TERMS, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """``*by, term, kind, frequency, weight`` for the ``k`` heaviest words and collocations.
+
+    With ``by``, each group of documents has its own counts, collocations and heaviest term.
+    """
     raw = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(WORD), 0)
     cleaned = F.filter(
         F.transform(raw, lambda w: F.regexp_replace(w, "'s$", "")), lambda w: ~w.rlike(r"^\p{N}+$")
     )
-    tokens = docs.select(cleaned.alias("tokens")).persist()
-    stops = broadcast_if_small(stop_list.select(F.col("word").alias("w"), F.lit(True).alias("stop")))
+    # A struct equals another with nulls in the same places, so a null group is a group too.
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("all"))
+    tokens = written(docs.select(group.alias("g"), cleaned.alias("tokens")), "word-cloud")
+    stops = broadcast_if_small(stop_list.select(F.col("word").alias("w")).distinct())
 
-    words = tokens.select(F.explode("tokens").alias("w")).join(stops, "w", "left").where(F.col("stop").isNull())
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("c"))
+    words = tokens.select("g", F.explode("tokens").alias("w")).groupBy("g", "w").agg(F.count(F.lit(1)).alias("c"))
+    counts = words.join(stops, "w", "left_anti")
     # Plural folding: a word ending in s (not ss) whose singular also occurs counts as the singular.
-    singular = counts.select(F.col("w").alias("s"))
-    plural_map = (
-        counts.where(F.col("w").rlike("[^s]s$"))
-        .withColumn("s", F.expr("substring(w, 1, length(w) - 1)"))
-        .join(singular, "s")
-        .select("w", "s")
-    )
-    folded = (
-        counts.join(plural_map, "w", "left")
-        .select(F.coalesce("s", "w").alias("w"), "c")
-        .groupBy("w")
-        .agg(F.sum("c").alias("c"))
+    singular = counts.select("g", F.col("w").alias("s"))
+    plurals = counts.where(F.col("w").rlike("[^s]s$")).select("g", "w", F.expr("left(w, length(w) - 1)").alias("s"))
+    named = counts.join(plurals.join(singular, ["g", "s"]), ["g", "w"], "left").select(
+        "g", "w", "c", F.coalesce("s", "w").alias("name")
     )
-    canon = counts.join(plural_map, "w", "left").select("w", F.coalesce("s", "w").alias("canon"))
-
-    pairs = tokens.select(
-        F.explode(F.arrays_zip(F.slice("tokens", 1, F.greatest(F.size("tokens") - 1, F.lit(0))), F.slice("tokens", 2, F.size("tokens")))).alias("p")
-    ).select(F.col("p.0").alias("w1"), F.col("p.1").alias("w2"))
-    pairs = (
-        pairs.join(stops.withColumnRenamed("w", "w1").withColumnRenamed("stop", "s1"), "w1", "left")
-        .join(stops.withColumnRenamed("w", "w2").withColumnRenamed("stop", "s2"), "w2", "left")
-        .where(F.col("s1").isNull() & F.col("s2").isNull())
-        .join(canon.withColumnRenamed("w", "w1").withColumnRenamed("canon", "c1w"), "w1")
-        .join(canon.withColumnRenamed("w", "w2").withColumnRenamed("canon", "c2w"), "w2")
+    folded = named.groupBy("g", "name").agg(F.sum("c").alias("c"))
+
+    follows = F.arrays_zip(
+        F.slice("tokens", 1, F.greatest(F.size("tokens") - 1, F.lit(0))).alias("w1"),
+        F.slice("tokens", 2, F.size("tokens")).alias("w2"),
     )
-    bigrams = pairs.groupBy("c1w", "c2w").agg(F.count(F.lit(1)).alias("c12"))
-    with_n = bigrams.join(folded.withColumnRenamed("w", "c1w").withColumnRenamed("c", "c1"), "c1w").join(
-        folded.withColumnRenamed("w", "c2w").withColumnRenamed("c", "c2"), "c2w"
+    # Pairs are counted before any join, so a frequent pair is one row.
+    pairs = tokens.select("g", F.explode(follows).alias("p")).groupBy("g", "p.w1", "p.w2").agg(F.count(F.lit(1)).alias("n"))
+    for i in "12":
+        pairs = pairs.join(named.select("g", F.col("w").alias(f"w{i}"), F.col("name").alias(f"name{i}")), ["g", f"w{i}"])
+    bigrams = pairs.groupBy("g", "name1", "name2").agg(F.sum("n").alias("c12"))
+    for i in "12":
+        bigrams = bigrams.join(folded.select("g", F.col("name").alias(f"name{i}"), F.col("c").alias(f"c{i}")), ["g", f"name{i}"])
+    # Token totals count stop words too.
+    totals = tokens.groupBy("g").agg(F.sum(F.size("tokens")).cast("double").alias("total"))
+    score = dunning_score(F.col("c12"), F.col("c1"), F.col("c2"), F.col("total"))
+    found = bigrams.join(totals, "g").where(score > COLLOCATION_THRESHOLD).select("g", "name1", "name2", "c12")
+
+    taken = found.select("g", F.explode(F.array("name1", "name2")).alias("name"), "c12")
+    taken = taken.groupBy("g", "name").agg(F.sum("c12").alias("taken"))
+    single = folded.join(taken, ["g", "name"], "left").select(
+        "g", F.col("name").alias("term"), F.lit("word").alias("kind"), (F.col("c") - F.coalesce("taken", F.lit(0))).alias("frequency")
     )
-    # One number: the token count of all documents, stop words included.
-    n_total = F.lit(float(tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0))
-    colloc = with_n.where(dunning_score(F.col("c12"), F.col("c1"), F.col("c2"), n_total) > COLLOCATION_THRESHOLD)
-    taken = colloc.select(F.explode(F.array("c1w", "c2w")).alias("w"), "c12").groupBy("w").agg(F.sum("c12").alias("taken"))
-    unigrams = folded.join(taken, "w", "left").select(
-        F.col("w").alias("term"), F.lit("word").alias("kind"), (F.col("c") - F.coalesce("taken", F.lit(0))).alias("frequency")
+    double = found.select(
+        "g", F.concat_ws(" ", "name1", "name2").alias("term"), F.lit("bigram").alias("kind"), F.col("c12").alias("frequency")
     )
-    grams = colloc.select(F.concat_ws(" ", "c1w", "c2w").alias("term"), F.lit("bigram").alias("kind"), F.col("c12").alias("frequency"))
-    terms = unigrams.unionByName(grams).where(F.col("frequency") > 0)
-    top = terms.orderBy(F.desc("frequency"), F.asc("term")).limit(k).persist()
-    heaviest = top.agg(F.max("frequency")).first()[0] or 1
-    tokens.unpersist()
-    return top.select("term", "kind", F.col("frequency").cast("long"), (F.col("frequency") / F.lit(float(heaviest))).alias("weight"))
+    heaviest_first = Window.partitionBy("g").orderBy(F.desc("frequency"), "term")
+    ranked = single.unionByName(double).where("frequency > 0").withColumn("place", F.row_number().over(heaviest_first))
+    top = ranked.where(F.col("place") <= k)
+    weight = F.col("frequency") / F.max("frequency").over(Window.partitionBy("g"))
+    return top.select(*[F.col("g")[c].alias(c) for c in by], "term", "kind", "frequency", weight.alias("weight"))

@@ -39,8 +39,10 @@ def post_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct post words."""
-    return sketches.approx_distinct(_post_words(spark, data_dir))
+    """HyperLogLog++ estimate of the distinct post words; repeated messages cannot change it."""
+    texts = posts.post_texts(read_table(spark, data_dir, "post_feed"))
+    stops = ws.english_stop_words(read_table(spark, data_dir, "stop_words"))
+    return sketches.approx_distinct(post_words(texts, stops))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 80) -> DataFrame:

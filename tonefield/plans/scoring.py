@@ -14,8 +14,12 @@ from pyspark.sql.window import Window
 from tonefield.functions.text import scoring_tokens
 from tonefield.operators import ensemble as ens
 from tonefield.operators.vocabulary import presence_features
+from tonefield.operators.wordcloud import term_weights as weighted_terms
+from tonefield.operators.wordstats import english_stop_words
 from tonefield.plans.ensembles import fitted_ensemble
+from tonefield.session import written
 from tonefield.sources import locators, posts
+from tonefield.sources.files import whole_documents
 from tonefield.sources.tables import read_table
 
 
@@ -83,10 +87,22 @@ def _terms(model: ens.Ensemble, scored: DataFrame, key: str) -> DataFrame:
     )
 
 
+def write_batch_reports(spark: SparkSession, data_dir: str, scored: DataFrame, texts: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Per ``batch_id``: the share of each predicted class, and the word weights of its texts.
+
+    Both are written in the storage folder (kinds ``request-shares`` and ``request-words``) and returned.
+    """
+    shares = with_cells(share_by(scored.where(F.col("prediction").isNotNull()), "batch_id", "n_requests"))
+    stops = english_stop_words(read_table(spark, data_dir, "stop_words"))
+    words = weighted_terms(texts, text_col, stops, by=("batch_id",))
+    return written(shares, "request-shares"), written(words, "request-words")
+
+
 def classify_text_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known terms and label of every text request, by the ensemble or the member it names."""
     model, scored = _scored_requests(spark, data_dir)
-    scored = scored.persist()
+    scored = written(scored, "scored-requests")
+    write_batch_reports(spark, data_dir, scored, _text_requests(spark, data_dir), "argument")
     status, prediction = _chosen(model, F.col("classifier"))
     terms = _terms(model, scored, "request_id")
     return scored.join(terms, "request_id", "left").select(
@@ -103,10 +119,13 @@ def classify_locator_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = read_table(spark, data_dir, "score_requests")
     resolved = locators.resolve_sources(
         reqs, read_table(spark, data_dir, "fetched_pages"), read_table(spark, data_dir, "scan_files")
-    ).join(reqs.select("request_id", "classifier"), "request_id")
-    scored = score_texts(model, resolved, "request_id", "text", ["source_kind", "source_id", "classifier"])
-    status, prediction = _chosen(model, F.col("classifier"))
+    ).join(reqs.select("request_id", "batch_id", "classifier"), "request_id")
+    resolved = written(resolved, "resolved-requests")
+    kept = ["batch_id", "source_kind", "source_id", "classifier"]
+    scored = written(score_texts(model, resolved, "request_id", "text", kept), "scored-requests")
     ok = F.col("source_kind").isin("page", "file")
+    write_batch_reports(spark, data_dir, scored.where(ok), resolved.where(ok), "text")
+    status, prediction = _chosen(model, F.col("classifier"))
     return scored.select(
         "request_id",
         "source_kind",
@@ -125,12 +144,16 @@ def share_by(scored: DataFrame, group: str, count_name: str) -> DataFrame:
     )
 
 
+def with_cells(shares: DataFrame) -> DataFrame:
+    """Shares with their number of cells on a 200-cell grid."""
+    return shares.withColumn("cells", F.bround(F.col("share") * 200, 0).cast("int"))
+
+
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each predicted class per request batch, scaled to a 200-cell grid."""
     model = fitted_ensemble(spark, data_dir, "nb_trio")
     scored = score_texts(model, _text_requests(spark, data_dir), "request_id", "argument", ["batch_id"])
-    shares = share_by(scored, "batch_id", "n_requests")
-    return shares.withColumn("cells", F.bround(F.col("share") * 200, 0).cast("int"))
+    return with_cells(share_by(scored, "batch_id", "n_requests"))
 
 
 def topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +167,5 @@ def topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_weights(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """Word-cloud weights of the scanned text files: words and collocations, heaviest = 1."""
-    from tonefield.operators.wordcloud import term_weights as weights
-    from tonefield.operators.wordstats import english_stop_words
-    from tonefield.sources.files import whole_documents
-
     docs = whole_documents(read_table(spark, data_dir, "scan_files"))
-    return weights(docs, "text", english_stop_words(read_table(spark, data_dir, "stop_words")), k)
+    return weighted_terms(docs, "text", english_stop_words(read_table(spark, data_dir, "stop_words")), k)

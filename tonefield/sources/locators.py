@@ -25,8 +25,8 @@ def resolve_sources(requests: DataFrame, pages: DataFrame, files: DataFrame) ->
     URLs (``http://`` or ``https://`` in any case) take the latest fetch of the URL: ``page`` with
     its visible text when it returned 200 with a body, else ``unavailable``. Other locators are
     paths of ``files`` (the latest copy if a path repeats), decoded with invalid bytes dropped.
-    Anything unmatched is ``missing``. Both lookups are equi-joins, so nothing is broadcast
-    unless the optimizer finds the side small.
+    Anything unmatched is ``missing``. Pages and files that no request names are dropped before
+    their bodies are shuffled.
     """
     reqs = requests.where(F.col("request_kind") == "files").select(
         "request_id",
@@ -36,7 +36,7 @@ def resolve_sources(requests: DataFrame, pages: DataFrame, files: DataFrame) ->
     urls = reqs.where("is_url").select("request_id", normalise_url("argument").alias("url"))
     paths = reqs.where(~F.col("is_url")).select("request_id", F.col("argument").alias("path"))
 
-    fetched = latest_fetches(pages).select(
+    fetched = latest_fetches(pages.join(urls, "url", "left_semi")).select(
         "url",
         F.col("fetch_id").alias("source_id"),
         F.when((F.col("status_code") == 200) & F.col("html").isNotNull(), "page")
@@ -51,7 +51,7 @@ def resolve_sources(requests: DataFrame, pages: DataFrame, files: DataFrame) ->
         F.when(F.col("source_kind") == "page", visible_text("html")).alias("text"),
     )
 
-    latest_file = files.groupBy("path").agg(
+    latest_file = files.join(paths, "path", "left_semi").groupBy("path").agg(
         F.max(F.struct("modified_at", "file_id", "content")).alias("f")
     )
     from_files = paths.join(latest_file, "path", "left").select(
