@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tonefield.functions.text import scoring_tokens
+from tonefield.functions.text import ascii_words, scoring_tokens
 from tonefield.operators import ensemble as ens
 from tonefield.operators.vocabulary import presence_features
 from tonefield.operators.wordcloud import term_weights as weighted_terms
-from tonefield.operators.wordstats import english_stop_words
+from tonefield.operators.wordstats import drop_stopwords, english_stop_words
 from tonefield.plans.ensembles import fitted_ensemble
 from tonefield.session import written
 from tonefield.sources import locators, posts
@@ -135,6 +135,36 @@ def classify_locator_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_page_requests_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label URL requests by their latest successful fetch, so a failed refetch hides no readable page."""
+    model = fitted_ensemble(spark, data_dir, "default")
+    reqs = read_table(spark, data_dir, "score_requests")
+    found = locators.latest_readable_pages(reqs, read_table(spark, data_dir, "fetched_pages"))
+    found = found.join(reqs.select("request_id", "classifier"), "request_id")
+    scored = score_texts(model, found, "request_id", "text", ["fetch_id", "state", "classifier"])
+    status, prediction = _chosen(model, F.col("classifier"))
+    is_page = F.col("state") == "page"
+    return scored.select(
+        "request_id",
+        "fetch_id",
+        F.when(is_page, status).otherwise(F.col("state")).alias("status"),
+        F.when(is_page, prediction).alias("prediction"),
+    )
+
+
+def scan_document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known terms and ensemble label of every scanned text file."""
+    model = fitted_ensemble(spark, data_dir, "default")
+    docs = whole_documents(read_table(spark, data_dir, "scan_files"))
+    scored = written(score_texts(model, docs, "file_id", "text", ["path"]), "scored-files")
+    return scored.join(_terms(model, scored, "file_id"), "file_id", "left").select(
+        "file_id",
+        "path",
+        F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
+        F.col("prediction").cast("int"),
+    )
+
+
 def share_by(scored: DataFrame, group: str, count_name: str) -> DataFrame:
     """Rows per (group, prediction) and their share of the group."""
     counts = scored.groupBy(group, "prediction").agg(F.count(F.lit(1)).alias(count_name))
@@ -165,6 +195,23 @@ def topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_by(scored.select(F.col("message.topic").alias("topic"), "prediction"), "topic", "n_posts")
 
 
+def topic_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and word, the share of negative posts among those with the word, beside the topic's own."""
+    model = fitted_ensemble(spark, data_dir, "nb_trio")
+    texts = posts.extract_post_text(read_table(spark, data_dir, "post_feed"))
+    keyed = texts.select(F.struct(*posts.MESSAGE_KEY).alias("message"), "text", F.array_distinct(ascii_words("text")).alias("words"))
+    scored = written(score_texts(model, keyed, "message", "text", ["words"]).select(
+        "message.topic", "words", (F.col("prediction") == 0).cast("long").alias("negative")), "scored-posts")
+    words = scored.select("topic", "negative", F.explode("words").alias("word")).where(F.length("word") > 1)
+    counts = words.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("negative").alias("n_negative"))
+    counts = drop_stopwords(counts, english_stop_words(read_table(spark, data_dir, "stop_words")))
+    topics = scored.groupBy(F.col("topic").alias("of")).agg(F.avg("negative").alias("topic_negative_share"))
+    return counts.join(topics, F.col("topic").eqNullSafe(F.col("of"))).select(
+        "topic", "word", "n_posts", "n_negative", (F.col("n_negative") / F.col("n_posts")).alias("negative_share"),
+        "topic_negative_share",
+    )
+
+
 def term_weights(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """Word-cloud weights of the scanned text files: words and collocations, heaviest = 1."""
     docs = whole_documents(read_table(spark, data_dir, "scan_files"))

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonefield import store
-from tonefield.functions.text import corpus_tokens, scoring_tokens
+from tonefield.functions.text import corpus_tokens, scoring_tokens, vocabulary_terms
 from tonefield.operators import ensemble as ens
 from tonefield.operators import evaluation as ev
 from tonefield.operators import samples as smp
 from tonefield.operators import vocabulary as voc
 from tonefield.operators.models import class_term_counts, fit_bernoulli_nb, fit_multinomial_nb, nb_table
 from tonefield.operators.wordstats import english_stop_words
-from tonefield.session import cut_lineage
+from tonefield.session import cut_lineage, written
+from tonefield.sources import posts
 from tonefield.sources.corpus import labeled_corpus
 from tonefield.sources.tables import read_table
 
@@ -321,3 +322,23 @@ def vocabulary_store(spark: SparkSession, data_dir: str, size: int = voc.DEFAULT
     return spark.read.parquet(f"{latest}/terms").select(
         F.col("idx").cast("int"), "term", F.col("frequency").cast("long")
     )
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's share of post texts beside its share of the corpus: large drifts mean a stale vocabulary."""
+    post_texts = posts.extract_post_text(read_table(spark, data_dir, "post_feed")).select("text")
+    sides = {"post": post_texts, "corpus": corpus(spark, data_dir).select(F.col("body").alias("text"))}
+    terms = None
+    for side, texts in sides.items():
+        counted = texts.select(F.explode(vocabulary_terms("text")).alias("term")).groupBy("term").agg(
+            F.count(F.lit(1)).alias(f"{side}_count"))
+        terms = counted if terms is None else terms.join(counted, "term", "full")
+    terms = written(terms.na.fill(0), "term-counts")
+    totals = terms.agg(*[F.sum(f"{side}_count").alias(side) for side in sides]).first()
+    shares = {f"{side}_share": F.col(f"{side}_count") / F.lit(float(totals[side] or 1)) for side in sides}
+    known = vocabulary_store(spark, data_dir).select("term", F.lit(True).alias("known"))
+    return terms.withColumns(shares).join(known, "term", "left").select(
+        "term", "post_count", "corpus_count", "post_share", "corpus_share",
+        (F.col("post_share") - F.col("corpus_share")).alias("drift"),
+        F.coalesce("known", F.lit(False)).alias("in_vocabulary"),
+    )

@@ -19,6 +19,24 @@ def normalise_url(col: str) -> F.Column:
     return F.concat(F.lower(scheme), c.substr(F.length(scheme) + 1, F.lit(1 << 30)))
 
 
+def latest_readable_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """``request_id, fetch_id, state, text`` of URL requests: the latest fetch that returned a page.
+
+    ``state`` is ``page``, ``unavailable`` if no fetch of the URL succeeded, or ``missing`` if there was none.
+    """
+    urls = requests.where((F.col("request_kind") == "files") & F.col("argument").rlike(URL_SCHEME)).select(
+        "request_id", normalise_url("argument").alias("url")
+    )
+    asked = pages.join(urls, "url", "left_semi")
+    readable = asked.where((F.col("status_code") == 200) & F.col("html").isNotNull())
+    found = latest_fetches(readable).select("url", "fetch_id", "html")
+    tried = asked.select("url", F.lit(True).alias("tried")).distinct()
+    state = F.when(F.col("fetch_id").isNotNull(), "page").when(F.col("tried"), "unavailable").otherwise("missing")
+    return urls.join(tried, "url", "left").join(found, "url", "left").select(
+        "request_id", "fetch_id", state.alias("state"), visible_text("html").alias("text")
+    )
+
+
 def resolve_sources(requests: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
     """``request_id, source_kind, source_id, text`` for every request of kind ``files``.
 

@@ -101,7 +101,7 @@ def publish_tracked_posts(spark: SparkSession, data_dir: str, continuous: bool =
     rules = read_table(spark, data_dir, "track_rules")
 
     def tracked():
-        texts = sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)), keep_payload=True)
+        texts = sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)), keep=("payload",))
         return sp.tracked_payloads(texts, rules)
 
     return _to_folder(spark, tracked, continuous)
@@ -174,3 +174,20 @@ def stream_sentiment_share(spark: SparkSession, data_dir: str, continuous: bool
         )
 
     return _run(start, shares, continuous)
+
+
+def stream_sentiment_window(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+    """Posts per topic, predicted class and 10-second window of arrival; late posts correct old windows."""
+    out = fresh_location(spark, "streams")
+    key = ["topic", "window_start", "prediction"]
+    score = sp.stream_scorer(fitted_ensemble(spark, data_dir, "nb_trio"), spark)
+    arrived = F.unix_micros("received_at")
+    window_start = F.timestamp_micros(arrived - F.pmod(arrived, F.lit(10_000_000)))
+
+    def start(now):
+        scored = score(sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)), keep=("received_at",)))
+        labelled = scored.select("topic", window_start.alias("window_start"), F.col("prediction").cast("int"))
+        counts = labelled.groupBy(*key).agg(F.count(F.lit(1)).alias("n_posts"))
+        return [sp.start_upsert(counts, f"{out}/table", key, f"{out}/checkpoint", now)]
+
+    return _run(start, lambda: sp.keyed_table(spark, f"{out}/table", key), continuous)

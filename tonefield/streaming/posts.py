@@ -63,9 +63,9 @@ def distinct_stream(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def stream_texts(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
+def stream_texts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = messages.withColumn("_text", parsed_text("payload"))
-    cols = [*MESSAGE_KEY, text_value(F.col("_text")).alias("text")] + (["payload"] if keep_payload else [])
+    cols = [*MESSAGE_KEY, text_value(F.col("_text")).alias("text"), *keep]
     return parsed.where(text_is_string(F.col("_text"))).select(*cols)
 
 
