@@ -23,3 +23,21 @@ def test_only_one_json_object_has_a_text(spark):
     rows = spark.createDataFrame([(p,) for p in PAYLOADS], "p string").select(
         "p", F.when(text_is_string(text), text_value(text)), reject_reason("p", text)).collect()
     assert {r[0]: (r[1], r[2]) for r in rows} == PAYLOADS
+
+
+def test_latest_posts_have_whole_ids(spark):
+    from pyspark.sql import functions as F
+
+    from tonefield.sources.posts import latest_posts
+
+    payloads = [  # offset, hour of arrival, payload
+        (1, 1, '{"id":5,"text":"old"}'), (2, 2, '{"id":5,"text":"new","in_reply_to_status_id":7}'),
+        (2, 2, '{"id":5,"text":"new","in_reply_to_status_id":7}'), (3, 1, '{"id":9223372036854775807,"text":"big"}'),
+        (4, 1, '{"id":9223372036854775808,"text":"too big"}'), (5, 1, '{"id":1.0,"text":"fraction"}'),
+        (6, 1, '{"id":1e3,"text":"exponent"}'), (7, 1, '{"id":"8","text":"string"}'), (8, 1, '{"id":8,"text":null}'),
+        (9, 1, '{"id":6,"text":"a","in_reply_to_status_id":"5"}'), (10, 1, None)]
+    feed = spark.createDataFrame(payloads, "msg_offset long, hour long, payload string").select(
+        "msg_offset", "payload", F.lit("t").alias("topic"), F.lit(0).alias("partition_no"),
+        F.timestamp_seconds(F.col("hour") * 3600).alias("received_at"))
+    found = {tuple(r) for r in latest_posts(feed).collect()}
+    assert found == {(5, 7, "new"), (9223372036854775807, None, "big"), (6, None, "a")}

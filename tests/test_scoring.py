@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
@@ -79,3 +80,27 @@ def test_frequent_neighbours_become_a_collocation(spark):
     stops = spark.createDataFrame([], "word string")
     top = term_weights(docs, "text", stops, k=1).collect()
     assert [tuple(r) for r in top] == [("new york", "bigram", 30, 1.0)]
+
+
+def test_replies_are_counted_by_label(spark):
+    rows = [(1, None, 1), (2, 1, 0), (3, 1, 1), (4, 1, 1), (5, 99, 0)]
+    scored = spark.createDataFrame(rows, "post_id long, reply_to long, prediction int")
+    assert {tuple(r) for r in scoring.reply_counts(scored).collect()} == {(1, 1, 3, 2, 1), (99, None, 1, 0, 1)}
+
+
+def test_every_reply_in_the_feed_is_counted(spark, tiny_dir):
+    latest = {}
+    for r in spark.read.parquet(f"{tiny_dir}/post_feed.parquet").collect():
+        try:
+            post = json.loads(r["payload"] or "")
+        except ValueError:
+            continue
+        if isinstance(post, dict) and isinstance(post.get("text"), str) and type(post.get("id")) is int:
+            version = (r["received_at"], r["topic"], r["partition_no"], r["msg_offset"])
+            this = (version, post.get("in_reply_to_status_id"))
+            latest[post["id"]] = max(this, latest.get(post["id"], this), key=lambda x: x[0])
+    replies = Counter(to for _, to in latest.values() if type(to) is int)
+    found = scoring.reply_sentiment(spark, tiny_dir).collect()
+    assert {r["post_id"]: r["n_replies"] for r in found} == replies
+    assert all(r["n_positive"] + r["n_negative"] == r["n_replies"] for r in found)
+    assert all((r["prediction"] is not None) == (r["post_id"] in latest) for r in found)

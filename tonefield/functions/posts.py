@@ -24,6 +24,13 @@ def parsed_text(payload: Column | str) -> Column:
     return F.try_variant_get(_one_object(p), "$[0].text", "variant")
 
 
+def integer_member(payload: Column | str, name: str) -> Column:
+    """The top-level member ``name`` if it is a whole number written without fraction or exponent."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    value = F.try_variant_get(_one_object(p), f"$[0].{name}", "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
 def text_is_string(text_variant: Column) -> Column:
     return F.coalesce(F.schema_of_variant(text_variant) == "STRING", F.lit(False))
 

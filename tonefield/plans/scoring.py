@@ -195,6 +195,29 @@ def topic_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_by(scored.select(F.col("message.topic").alias("topic"), "prediction"), "topic", "n_posts")
 
 
+def reply_counts(scored: DataFrame) -> DataFrame:
+    """Replies by sentiment of every post that drew any, beside the post's own ``prediction``.
+
+    ``scored`` has ``post_id, reply_to, prediction``. Replies are counted before the join, so a post with
+    very many of them is no hot key; a post that is not in ``scored`` has a null prediction.
+    """
+    replies = scored.where(F.col("reply_to").isNotNull()).groupBy(F.col("reply_to").alias("post_id")).agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.count_if(F.col("prediction") == 1).alias("n_positive"),
+        F.count_if(F.col("prediction") == 0).alias("n_negative"),
+    )
+    own = scored.select("post_id", F.col("prediction").cast("int"))
+    return replies.join(own, "post_id", "left").select("post_id", "prediction", "n_replies", "n_positive", "n_negative")
+
+
+def reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative replies to every post that drew replies."""
+    model = fitted_ensemble(spark, data_dir, "nb_trio")
+    latest = written(posts.latest_posts(read_table(spark, data_dir, "post_feed")), "latest-posts")
+    scored = written(score_texts(model, latest, "post_id", "text", ["reply_to"]).select("post_id", "reply_to", "prediction"), "scored-posts")
+    return reply_counts(scored)
+
+
 def topic_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and word, the share of negative posts among those with the word, beside the topic's own."""
     model = fitted_ensemble(spark, data_dir, "nb_trio")

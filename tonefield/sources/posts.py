@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonefield.functions.posts import parsed_text, reject_reason, text_is_string, text_value
+from tonefield.functions.posts import integer_member, parsed_text, reject_reason, text_is_string, text_value
 
 MESSAGE_KEY = ["topic", "partition_no", "msg_offset"]
 
@@ -44,6 +44,22 @@ def extract_post_text(feed: DataFrame) -> DataFrame:
     return post_texts(distinct_messages(feed))
 
 
+def latest_posts(feed: DataFrame) -> DataFrame:
+    """``post_id, reply_to, text`` of every post with an id, as its latest message has it.
+
+    Copies of a message are equal, so taking the latest also drops them: one shuffle in all.
+    """
+    parsed = _with_text(feed).where(text_is_string(F.col("_text"))).select(
+        integer_member("payload", "id").alias("post_id"),
+        F.struct(
+            integer_member("payload", "in_reply_to_status_id").alias("reply_to"), text_value(F.col("_text")).alias("text")
+        ).alias("post"),
+        F.struct("received_at", *MESSAGE_KEY).alias("version"),
+    )
+    latest = parsed.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(F.max_by("post", "version").alias("post"))
+    return latest.select("post_id", "post.reply_to", "post.text")
+
+
 def quarantine_posts(feed: DataFrame) -> DataFrame:
     """Rejected distinct messages of a post log, each with its reason."""
     return post_rejects(distinct_messages(feed))
