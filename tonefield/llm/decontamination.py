@@ -36,9 +36,10 @@ MATCH_SCHEMA = (
 )
 
 
-def windows(words: list[str], size: int = WINDOW) -> list[list[str]]:
-    """All runs of ``size`` words, or the whole of a shorter text."""
-    return [words[i : i + size] for i in range(max(1, len(words) - size + 1))] if words else []
+def windows(words: np.ndarray, size: int = WINDOW) -> Iterator[list[int]]:
+    """All runs of ``size`` words (given as numbers), or the whole of a shorter text."""
+    for i in range(max(1, len(words) - size + 1) if len(words) else 0):
+        yield words[i : i + size].tolist()
 
 
 def posting_index(docs: DataFrame, terms: pa.Array, slack: int = SLACK) -> DataFrame:
@@ -82,8 +83,13 @@ def occurrences(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.nda
     return start, exact
 
 
-def phrase_matches(index: DataFrame, items: list[tuple[str | None, list[list[int]]]], slack: int = SLACK) -> DataFrame:
-    """Matches of ``items`` (id, windows as lists of term numbers) for each document of ``index``."""
+def phrase_matches(
+    index: DataFrame, items: list[tuple[str | None, np.ndarray]], size: int = WINDOW, slack: int = SLACK
+) -> DataFrame:
+    """Matches of the windows of ``items`` (id, term numbers) for each document of ``index``.
+
+    Executors hold four bytes a word of the items; windows are cut one at a time.
+    """
     shared = index.sparkSession.sparkContext.broadcast(items)
     gap = 2 * slack + 1
 
@@ -95,9 +101,9 @@ def phrase_matches(index: DataFrame, items: list[tuple[str | None, list[list[int
                 lists = {t: part["positions"][a:b] for t, a, b in zip(part["terms"].tolist(), np.append(0, ends), ends)}
                 begins = np.cumsum(part["n_words"] + gap) - part["n_words"] - gap
                 found: list[list[dict]] = [[] for _ in begins]
-                for item, runs in shared.value:
+                for item, numbers in shared.value:
                     spans: dict[tuple[int, bool], list[int]] = {}  # the item's last span in each document
-                    for run in runs:
+                    for run in windows(numbers, size):
                         if any(t not in lists for t in run):
                             continue
                         for start, exact in zip(*occurrences([lists[t] for t in run], slack)):
@@ -131,10 +137,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         words, ends = split_words(rows["text"].combine_chunks(), LOWER_ALNUM)
         coded = words.dictionary_encode()
-        numbers = coded.indices.to_pylist()
-        wanted = [(i, windows(numbers[a:b], window)) for i, a, b in zip(rows["item_id"].to_pylist(), ends, ends[1:])]
+        numbers = coded.indices.to_numpy()
+        wanted = [(i, numbers[a:b]) for i, a, b in zip(rows["item_id"].to_pylist(), ends, ends[1:])]
         index = written(posting_index(docs, coded.dictionary, slack), "postings")
-        found.append(phrase_matches(index, wanted, slack))
+        found.append(phrase_matches(index, wanted, window, slack))
     if blocks == 1:
         return found[0].drop("text_key")
     every = found[0]
