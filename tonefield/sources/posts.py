@@ -40,8 +40,8 @@ def post_rejects(messages: DataFrame) -> DataFrame:
 
 
 def extract_post_text(feed: DataFrame) -> DataFrame:
-    """Texts of the distinct messages of a post log."""
-    return post_texts(distinct_messages(feed))
+    """Texts of the distinct messages of a post log; payloads are cut to their text before the shuffle."""
+    return distinct_messages(post_texts(feed))
 
 
 def latest_posts(feed: DataFrame) -> DataFrame:
@@ -61,5 +61,5 @@ def latest_posts(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_posts(feed: DataFrame) -> DataFrame:
-    """Rejected distinct messages of a post log, each with its reason."""
-    return post_rejects(distinct_messages(feed))
+    """Rejected distinct messages of a post log, each with its reason; only rejects are shuffled."""
+    return distinct_messages(post_rejects(feed))
