@@ -170,6 +170,11 @@ def documents_against_benchmark(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``benchmark``."""
-    bad = contamination(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("__bad")), "left_anti")
+    """The rows of ``docs`` that hold no passage of ``benchmark``.
+
+    Only a row's text decides, so rows are looked up by its hash; ids may be missing or repeated.
+    """
+    key = F.xxhash64("text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), benchmark)
+    bad = found.filter("contaminated").select(F.col("doc_id").alias("__bad")).distinct()
+    return docs.join(bad, key == F.col("__bad"), "left_anti")

@@ -128,18 +128,23 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> tuple
     return np.frombuffer(model[0][0], dtype=np.float32), model[0][1]
 
 
+def probabilities(texts: pa.Array, model: tuple[np.ndarray, float]) -> np.ndarray:
+    """Probability of label 1 of each text."""
+    weights, bias = model
+    kinds = features(texts)
+    total = sum(sums(weights[rows].astype(np.float64), ends) for rows, ends in kinds)
+    odds = total / np.maximum(1, sum(np.diff(ends) for _, ends in kinds)) + bias
+    return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
+
 def scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """(doc_id, score) of every document: the probability of label 1."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one number for each of ROWS rows
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
         for whole in batches:
             for batch in portions(whole, "text", 2 << 20):
-                kinds = features(batch["text"])
-                total = sum(sums(weights[rows].astype(np.float64), ends) for rows, ends in kinds)
-                odds = total / np.maximum(1, sum(np.diff(ends) for _, ends in kinds)) + bias
-                score = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+                score = probabilities(batch["text"], shared.value)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
@@ -150,19 +155,26 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score ``docs`` with a model fitted to the ``quality`` of ``labels`` that are not held out."""
-    return scores(docs, fit(docs, labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))))
+def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """A model fitted to the ``quality`` of ``labels`` that are not held out."""
+    return fit(docs, labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
-    found = quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    found = scores(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier does not reject."""
-    bad = quality_scores(docs, labels).filter(F.col("score") < LEAST_SCORE).select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("__bad")), "left_anti")
+    """The rows of ``docs`` that the classifier does not reject, each judged by its own text."""
+    shared = docs.sparkSession.sparkContext.broadcast(quality_model(docs, labels))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in portions(whole, "text", 2 << 20):
+                yield batch.filter(pa.array(probabilities(batch["text"], shared.value) >= LEAST_SCORE))
+
+    return docs.mapInArrow(good, docs.schema)

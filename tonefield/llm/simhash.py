@@ -191,9 +191,14 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group of near duplicates.
+    """One row of each group of near duplicates in ``docs``, that with the smallest ``doc_id``.
 
-    Rows without an id stay if their whole group has none.
+    A row without an id stays only if its whole group has none. Rows are told apart by a key of their own,
+    written with them so that it stays the same.
     """
-    kept = near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
