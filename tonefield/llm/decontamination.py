@@ -7,7 +7,7 @@ exact match, and within ``slack`` of the first term's for a match in proximity.
 
 Test items are looked up in blocks of ``BLOCK_BYTES``, so what executors hold of them is bounded. Defined
 results: null texts have no words and match nothing; a test item without an id marks words but is not
-listed; documents with equal ids and texts count as one when test items need several blocks.
+listed; rows of equal documents are listed separately.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ from tonefield.sources.tables import read_table
 WINDOW, SLACK = 10, 2
 BLOCK_BYTES = 32 << 20
 INDEX_SCHEMA = (
-    "doc_ids array<long>, text_keys array<long>, n_words array<long>, terms array<int>, "
+    "doc_ids array<long>, row_keys array<long>, n_words array<long>, terms array<int>, "
     "term_ends array<long>, positions array<int>"
 )
 MATCH_SCHEMA = (
-    "doc_id long, text_key long, n_words long, "
+    "doc_id long, row_key long, n_words long, "
     "matches array<struct<start: long, end: long, item_id: string, exact: boolean>>"
 )
 
@@ -43,7 +43,7 @@ def windows(words: np.ndarray, size: int = WINDOW) -> Iterator[list[int]]:
 
 
 def posting_index(docs: DataFrame, terms: pa.Array, slack: int = SLACK) -> DataFrame:
-    """Index of ``docs`` (doc_id, text, text_key) for ``terms``, one row for each portion of documents.
+    """Index of ``docs`` (doc_id, text, row_key) for ``terms``, one row for each portion of documents.
 
     Positions go on from document to document, with a gap that no match can span.
     """
@@ -58,11 +58,11 @@ def posting_index(docs: DataFrame, terms: pa.Array, slack: int = SLACK) -> DataF
                 term, at = term[term >= 0], at[term >= 0]
                 order = np.argsort(term.astype(np.uint16) if len(terms) < 1 << 16 else term, kind="stable")
                 found, first = np.unique(term[order], return_index=True)
-                columns = [batch["doc_id"], batch["text_key"], np.diff(ends), found.astype(np.int32),
+                columns = [batch["doc_id"], batch["row_key"], np.diff(ends), found.astype(np.int32),
                            np.append(first[1:], len(order))[: len(found)], at[order].astype(np.int32)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns],
-                    names=["doc_ids", "text_keys", "n_words", "terms", "term_ends", "positions"])
+                    names=["doc_ids", "row_keys", "n_words", "terms", "term_ends", "positions"])
 
     return docs.mapInArrow(indexed, INDEX_SCHEMA)
 
@@ -118,19 +118,21 @@ def phrase_matches(
                                 spans[doc, bool(exact)] = last
                                 found[doc].append(last)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part["doc_ids"]), pa.array(part["text_keys"]), pa.array(part["n_words"]),
+                    [pa.array(part["doc_ids"]), pa.array(part["row_keys"]), pa.array(part["n_words"]),
                      pa.array(found, pa.list_(pa.struct(
                          [("start", pa.int64()), ("end", pa.int64()), ("item_id", pa.string()), ("exact", pa.bool_())])))],
-                    names=["doc_id", "text_key", "n_words", "matches"])
+                    names=["doc_id", "row_key", "n_words", "matches"])
 
     return index.mapInArrow(matched, MATCH_SCHEMA)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Every document of ``docs`` (doc_id, text) with its ``matches`` in ``benchmark`` (item_id, text)."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row_key"))
     size = benchmark.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     blocks = size // BLOCK_BYTES + 1
+    if blocks > 1:  # every block must find the same keys
+        docs = written(docs, "documents")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     found = []
     for block in range(blocks):
@@ -142,12 +144,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         index = written(posting_index(docs, coded.dictionary, slack), "postings")
         found.append(phrase_matches(index, wanted, window, slack))
     if blocks == 1:
-        return found[0].drop("text_key")
+        return found[0].drop("row_key")
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return every.groupBy("doc_id", "text_key").agg(
-        F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).drop("text_key")
+    return every.groupBy("row_key").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).drop("row_key")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
