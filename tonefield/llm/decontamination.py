@@ -67,8 +67,12 @@ def posting_index(docs: DataFrame, terms: pa.Array, slack: int = SLACK) -> DataF
     return docs.mapInArrow(indexed, INDEX_SCHEMA)
 
 
-def occurrences(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a passage starts, and whether exactly; ``lists`` has its terms' positions in passage order."""
+def occurrences(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a passage starts, whether exactly, and the place of its rarest term.
+
+    ``lists`` has its terms' positions in passage order. A start may lie before a document whose first words
+    match nearly; the rarest term lies in the document itself.
+    """
     order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
     start = lists[order[0]] - order[0]
     exact = np.ones(len(start), dtype=bool)
@@ -80,7 +84,7 @@ def occurrences(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.nda
         if not len(start):
             break
         exact &= other[np.minimum(np.searchsorted(other, start), len(other) - 1)] == start
-    return start, exact
+    return start, exact, start + order[0]
 
 
 def phrase_matches(
@@ -106,8 +110,8 @@ def phrase_matches(
                     for run in windows(numbers, size):
                         if any(t not in lists for t in run):
                             continue
-                        for start, exact in zip(*occurrences([lists[t] for t in run], slack)):
-                            doc = int(np.searchsorted(begins, max(start, 0), side="right")) - 1
+                        for start, exact, term_at in zip(*occurrences([lists[t] for t in run], slack)):
+                            doc = int(np.searchsorted(begins, term_at, side="right")) - 1
                             low = max(0, int(start - begins[doc]))
                             high = min(int(start - begins[doc]) + len(run), int(part["n_words"][doc]))
                             last = spans.get((doc, bool(exact)))

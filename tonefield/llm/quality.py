@@ -125,6 +125,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> tuple
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([bias])], names=["weights", "bias"])
 
     model = rows.select(F.col("doc_id").cast("long"), "text", "label").repartition(1).mapInArrow(trained, "weights binary, bias double").collect()
+    if not model:
+        return np.zeros(ROWS, dtype=np.float32), 0.0  # nothing to learn from: every text gets 0.5
     return np.frombuffer(model[0][0], dtype=np.float32), model[0][1]
 
 
