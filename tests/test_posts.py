@@ -9,6 +9,19 @@ PAYLOADS = {
     '{"text":"a"} {"text":"b"}': (None, "malformed"),
     '{"text":"a"},{"text":"b"}': (None, "malformed"),
     '{"text":"a","x":NaN}': (None, "malformed"),
+    '{"text":"a"},null': (None, "malformed"),
+    '{"text":"a"}],[{}': (None, "malformed"),
+    '{"text":"a"}] x': (None, "malformed"),
+    '{"text":"a","x":[1,': (None, "malformed"),
+    '{"id":1,"id":1,"text":"a"}': ("a", None),
+    '{"text":"a","text":"b"}': ("b", None),
+    '{"text":"b","text":2}': (None, "no_text"),
+    '{"user":{"text":"c"},"text":"\\ud83d\\ude00\\u00e9"}': ("\U0001f600é", None),
+    '["text"]': (None, "no_text"),
+    '[{"text":"a"}]': (None, "no_text"),
+    "5": (None, "no_text"),
+    '"text"': (None, "no_text"),
+    "null": (None, "no_text"),
     "{} junk": (None, "malformed"),
     '{"text":null}': (None, "no_text"),
     '{"text":1}': (None, "no_text"),
