@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+
 from tonefield.operators import ensemble as ens
 from tonefield.operators.models import AdditiveScorer, fit_multinomial_nb, ClassTermCounts
 
@@ -73,3 +75,27 @@ def test_saved_model_scores_like_the_fitted_one(spark, tmp_path):
     for i, feats in enumerate([[], [0], [1], [1, 2], [0, 1, 2, 3], [3]]):
         votes = [int(m.scorer.predict_numpy([np.array(feats, dtype=int)])[0]) for m in model.members]
         assert a[i] == (int(sum(votes) * 2 > len(votes)), sum(votes))
+
+
+def test_mllib_classifiers_vote_beside_built_in_members(spark, tmp_path):
+    # Label 1 exactly where one term occurs alone, which a tree can learn and Naive Bayes cannot.
+    rows = spark.createDataFrame([(i, int(len(f) == 1), f) for i, f in enumerate([[], [0], [0], [1], [0, 1]] * 6)], "i int, label int, features array<int>")
+    members = [
+        ens.Member(1, "mnb", "multinomial_nb", None),
+        ens.Member(2, "tree", "", "a tree", classifier=DecisionTreeClassifier(maxDepth=3)),
+        ens.Member(3, "lr", "", None, classifier=LogisticRegression(regParam=0.1)),
+    ]
+    with pytest.raises(ValueError):
+        ens.fit_members(members[:2], rows, 2)
+    vocabulary = spark.createDataFrame([(0, "a", 1), (1, "b", 1)], "idx int, term string, frequency long")
+    model = ens.Ensemble(ens.fit_members(members, rows, 2), vocabulary)
+    path = str(tmp_path / "mixed")
+    model.save(path)
+    model.save(path)
+    loaded = ens.Ensemble.load(spark, path)
+    assert [(m.name, m.estimator) for m in loaded.members] == [
+        ("mnb", "multinomial_nb"), ("tree", "DecisionTreeClassifier"), ("lr", "LogisticRegression")]
+    found = loaded.with_votes(rows).collect()
+    assert found == model.with_votes(rows).collect() and set(found[0].asDict()) == {
+        "i", "label", "features", "votes", "votes_for_1", "n_members", "prediction"}
+    assert all(r["votes"]["tree"] == r["label"] and r["prediction"] == (sum(r["votes"].values()) > 1) for r in found)

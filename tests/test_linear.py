@@ -26,9 +26,9 @@ def _rows(seed: int = 3):
 
 def _design(rows):
     X = np.zeros((len(rows), V))
-    for i, (_, f) in enumerate(rows):
-        X[i, f] = 1.0
-    y = np.array([2.0 * lab - 1.0 for lab, _ in rows])
+    for i, row in enumerate(rows):
+        X[i, row[1]] = 1.0
+    y = np.array([2.0 * row[0] - 1.0 for row in rows])
     return X, y
 
 
@@ -117,9 +117,35 @@ def test_rows_of_one_label_and_no_rows():
     assert linear.fit_rows(X[:0], np.array([]), ["squared_hinge"])[0][1] == 0.0
 
 
-def test_row_bound_uses_the_first_rows_in_sample_order(spark):
-    rows = [(lab, f, i) for i, (lab, f) in enumerate(_rows(11))]
-    df = spark.createDataFrame(rows, "label int, features array<int>, order_key int")
-    bounded = linear.fit_batched(df, V, [linear.Problem("squared_hinge")], max_rows=20)[0]
-    first = linear.fit_batched(df.where("order_key < 20"), V, [linear.Problem("squared_hinge")])[0]
-    assert np.allclose(bounded[0], first[0], atol=1e-6)
+@pytest.fixture(scope="module")
+def many(spark):
+    """More rows than one task fits, made up for the test, with folds and ranks."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(3000):
+        feats = sorted(set(rng.integers(0, V, 3).tolist()))
+        score = sum(1.0 if j < 3 else -1.0 for j in feats) + rng.normal(0, 1.5)
+        rows.append((int(score > 0), feats, 1 + i % 3, [i] * 5))
+    rows.append((1, [], 1, [0] * 5))
+    return rows, spark.createDataFrame(rows, "label int, features array<int>, fold int, rank_out array<int>").coalesce(2)
+
+
+def test_large_tables_are_fitted_in_tasks_to_the_same_minimisers(many, monkeypatch):
+    rows, df = many
+    cases = [("logistic", 2000), ("squared_hinge", 900), ("squared_hinge", 2000), ("hinge", 2000)]
+    problems = [linear.Problem(loss, exclude_fold=2, max_rank=size) for loss, size in cases]
+    small = linear.fit_batched(df, V, problems)
+    monkeypatch.setattr(linear, "_packed_rows", None)  # no row may be collected
+    large = linear.fit_batched(df, V, problems, max_rows=1000)
+    for problem, (w, b), (w2, b2) in zip(problems, small, large):
+        if problem.loss == "hinge":
+            X, y = _design([r for r in rows if r[2] != 2 and r[3][0] <= problem.max_rank])
+            assert _hinge_objective(X, y, w2, b2) <= 1.01 * _hinge_objective(X, y, w, b)
+        else:
+            assert np.allclose(np.append(w, b), np.append(w2, b2), atol=1e-4)
+
+
+def test_large_tables_of_one_label(spark):
+    df = spark.createDataFrame([(0, [1])] * 30, "label int, features array<int>")
+    logistic, squared, hinge = linear.fit_batched(df, V, [linear.Problem(x) for x in ("logistic", "squared_hinge", "hinge")], max_rows=10)
+    assert logistic[1] == hinge[1] == -1.0 and squared[0][1] < 0

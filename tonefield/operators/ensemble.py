@@ -4,7 +4,10 @@ A spec is a table ``spec_name, member_pos, member_name, estimator, description``
 before any job runs: at least one member, an odd number of them, distinct names and supported
 estimators only. Fitting makes one counting pass for all Naive Bayes members and one batched
 solve for all linear members, over the same persisted training table. The fitted ensemble is
-saved with its vocabulary and training parameters and scores by column expressions only.
+saved with its vocabulary and training parameters. Built-in members score by column expressions only.
+
+Any MLlib classifier can vote beside them: give its ``Member`` the unfitted ``classifier``. It is fitted on
+sparse 0/1 vectors of the same features and saved with the ensemble as a ``PipelineModel``.
 """
 
 from __future__ import annotations
@@ -14,10 +17,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonefield.operators import linear
+from tonefield.operators.linear_sums import vector_stages
 from tonefield.operators.models import (
     AdditiveScorer,
     class_term_counts,
@@ -56,6 +61,8 @@ class Member:
     estimator: str
     description: str | None
     scorer: AdditiveScorer | None = None
+    classifier: Estimator | None = None  # an MLlib classifier in place of a built-in estimator
+    pipeline: PipelineModel | None = None  # its fit
 
 
 def load_spec(members: DataFrame, spec_name: str) -> list[Member]:
@@ -77,7 +84,7 @@ def validate_members(members: list[Member]) -> None:
     names = [m.name for m in members]
     if not members:
         raise ValueError("an ensemble needs at least one member")
-    if any(m.estimator not in SUPPORTED for m in members):
+    if any(m.classifier is None and m.estimator not in SUPPORTED for m in members):
         raise ValueError("unsupported estimator in ensemble")
     if len(set(names)) != len(names):
         raise ValueError("duplicate member name in ensemble")
@@ -85,12 +92,30 @@ def validate_members(members: list[Member]) -> None:
         raise ValueError("an ensemble needs an odd number of members for a majority vote")
 
 
+def fit_classifier(member: Member, train: DataFrame, n_terms: int) -> PipelineModel:
+    """The member's MLlib classifier, fitted with the stages that encode its features.
+
+    It writes its label to the column ``_vote_<position>``.
+    """
+    vector = f"_vector_{member.pos}"
+    classifier = member.classifier.copy({
+        member.classifier.getParam("featuresCol"): vector,
+        member.classifier.getParam("labelCol"): "label",
+        member.classifier.getParam("predictionCol"): f"_vote_{member.pos}",
+    })
+    return Pipeline(stages=[*vector_stages(n_terms, vector), classifier]).fit(train.select("label", "features"))
+
+
 def fit_members(
     members: list[Member], train: DataFrame, n_terms: int, solver_options: dict | None = None
 ) -> list[Member]:
     """Fit every member on the same training rows (``label, features``); earlier fits are replaced."""
     validate_members(members)
-    fitted = [Member(m.pos, m.name, m.estimator, m.description) for m in members]
+    fitted = [Member(m.pos, m.name, m.estimator, m.description) for m in members if m.classifier is None]
+    chosen = [
+        Member(m.pos, m.name, type(m.classifier).__name__, m.description, None, m.classifier, fit_classifier(m, train, n_terms))
+        for m in members if m.classifier is not None
+    ]
     if any(m.estimator in NAIVE_BAYES for m in fitted):
         counts = class_term_counts(train, n_terms)[()]
         for m in fitted:
@@ -105,7 +130,7 @@ def fit_members(
         for m in lin:
             w, b = by_loss[LINEAR[m.estimator]]
             m.scorer = linear_scorer(w, b, m.estimator)
-    return fitted
+    return sorted(fitted + chosen, key=lambda m: m.pos)
 
 
 @dataclass
@@ -126,14 +151,16 @@ class Ensemble:
                 return m
         raise KeyError(f"no ensemble member named {name!r}")
 
-    def vote_columns(self, features: Column | str) -> dict[str, Column]:
-        return {m.name: m.scorer.predict(features) for m in self.members}
-
-    def with_votes(self, df: DataFrame, features: str = "features") -> DataFrame:
+    def with_votes(self, df: DataFrame) -> DataFrame:
         """Adds ``votes`` (map member -> label), ``votes_for_1``, ``n_members`` and ``prediction``."""
-        cols = self.vote_columns(features)
-        votes = F.create_map(*[x for name, c in cols.items() for x in (F.lit(name), c)])
-        scored = df.withColumn("votes", votes)
+        columns = df.columns
+        votes = []
+        for m in self.members:
+            if m.pipeline:
+                df = m.pipeline.transform(df).select(*df.columns, f"_vote_{m.pos}")
+            vote = F.col(f"_vote_{m.pos}").cast("int") if m.pipeline else m.scorer.predict("features")
+            votes += [F.lit(m.name), vote]
+        scored = df.select(*columns, F.create_map(*votes).alias("votes"))
         return scored.withColumns(
             {
                 "votes_for_1": F.aggregate(
@@ -153,9 +180,9 @@ class Ensemble:
                 "member_name": [m.name for m in self.members],
                 "estimator": [m.estimator for m in self.members],
                 "description": [m.description for m in self.members],
-                "labels": [list(map(int, m.scorer.labels)) for m in self.members],
-                "bias": [list(map(float, m.scorer.bias)) for m in self.members],
-                "weights": [[list(map(float, r)) for r in m.scorer.weights] for m in self.members],
+                "labels": [list(map(int, m.scorer.labels)) if m.scorer else None for m in self.members],
+                "bias": [list(map(float, m.scorer.bias)) if m.scorer else None for m in self.members],
+                "weights": [[list(map(float, r)) for r in m.scorer.weights] if m.scorer else None for m in self.members],
             }
         )
         schema = (
@@ -163,6 +190,9 @@ class Ensemble:
             "labels array<int>, bias array<double>, weights array<array<double>>"
         )
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/members")
+        for m in self.members:
+            if m.pipeline:
+                m.pipeline.write().overwrite().save(f"{path}/classifiers/{m.pos}")
         self.vocabulary.select("idx", "term", "frequency").write.mode("overwrite").parquet(f"{path}/vocabulary")
         spark.createDataFrame([(json.dumps(self.params, sort_keys=True),)], "params string").coalesce(1).write.mode(
             "overwrite"
@@ -174,6 +204,10 @@ class Ensemble:
         rows = spark.read.parquet(f"{path}/members").orderBy("member_pos").collect()
         members = []
         for r in rows:
+            if r["weights"] is None:
+                pipeline = PipelineModel.load(f"{path}/classifiers/{r['member_pos']}")
+                members.append(Member(r["member_pos"], r["member_name"], r["estimator"], r["description"], pipeline=pipeline))
+                continue
             w = np.array(r["weights"], dtype=float)
             kind = r["estimator"]
             scorer = AdditiveScorer(list(r["labels"]), np.array(r["bias"], dtype=float), w, kind)

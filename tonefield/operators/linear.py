@@ -1,10 +1,9 @@
-"""L2-regularised linear classifiers on word-presence features, one fit per Spark task.
+"""L2-regularised linear classifiers on word-presence features, always fitted on all labelled rows.
 
 A job often needs many fits of the same rows: several losses (members of an ensemble), several
-cross-validation folds, several training sizes. The labelled rows are packed to one bit per term,
-broadcast once, and the fits are spread over the tasks. A fit uses at most ``max_rows`` labelled
-rows, those first in the seeded sample order, so the broadcast never exceeds
-``max_rows * n_terms / 8`` bytes (7.5 MB with the defaults) however large the corpus is.
+cross-validation folds, several training sizes. Up to ``max_rows`` rows are packed to one bit per term,
+broadcast once (7.5 MB at most with the defaults), and the fits are spread over the tasks, one a task. Larger
+tables stay where they are, and ``tonefield.operators.linear_sums`` fits one problem after another on them.
 
 Objectives (y = +-1, m = w . x + b):
 
@@ -27,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonefield.operators.linear_sums import fit_all_rows
+
 LOSSES = ("logistic", "squared_hinge", "hinge")
 HINGE_L2 = 1e-4
 MAX_ROWS = 20_000
@@ -168,14 +169,11 @@ def fit_rows(presence: np.ndarray, labels: np.ndarray, losses: list[str]) -> lis
     return fits
 
 
-def _packed_rows(train: DataFrame, n_terms: int, max_rows: int) -> pd.DataFrame:
-    """At most ``max_rows`` rows ``label, fold, rank_out, bits``, first in sample order."""
+def _packed_rows(train: DataFrame, n_terms: int) -> pd.DataFrame:
+    """The rows as ``label, fold, rank_out, bits``."""
     fold = F.col("fold").cast("int") if "fold" in train.columns else F.lit(0)
     ranks = F.col("rank_out") if "rank_out" in train.columns else F.array().cast("array<int>")
-    order = F.col("order_key") if "order_key" in train.columns else F.xxhash64("label", "features")
-    rows = train.select(
-        F.col("label").cast("int").alias("label"), "features", fold.alias("fold"), ranks.alias("rank_out"), order.alias("o")
-    )
+    rows = train.select(F.col("label").cast("int").alias("label"), "features", fold.alias("fold"), ranks.alias("rank_out"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,8 +184,23 @@ def _packed_rows(train: DataFrame, n_terms: int, max_rows: int) -> pd.DataFrame:
                 bits.append(np.packbits(present).tobytes())
             yield batch[["label", "fold", "rank_out"]].assign(bits=bits)
 
-    first = rows.orderBy("o", "features", "label").limit(max_rows)
-    return first.mapInPandas(pack, "label int, fold int, rank_out array<int>, bits binary").toPandas()
+    return rows.mapInPandas(pack, "label int, fold int, rank_out array<int>, bits binary").toPandas()
+
+
+def _fit_in_turn(train: DataFrame, n_terms: int, problems: list[Problem]) -> list[tuple[np.ndarray, float]]:
+    """Fit one problem after another; a training size starts from the weights of the next smaller one."""
+    found: dict[Problem, tuple[np.ndarray, float]] = {}
+    before = None
+    for problem in sorted(set(problems), key=lambda p: (p.loss, p.exclude_fold, p.max_rank or 0)):
+        rows = train
+        if problem.exclude_fold:
+            rows = rows.where(F.col("fold") != problem.exclude_fold)
+        if problem.max_rank is not None:
+            rows = rows.where(F.element_at("rank_out", problem.exclude_fold) <= problem.max_rank)
+        nested = before and (before.loss, before.exclude_fold) == (problem.loss, problem.exclude_fold)
+        found[problem] = fit_all_rows(rows, n_terms, problem.loss, HINGE_L2, found[before] if nested else None)
+        before = problem
+    return [found[p] for p in problems]
 
 
 def fit_batched(
@@ -197,13 +210,15 @@ def fit_batched(
 
     ``train`` needs ``label`` (0/1) and ``features`` (term indices), plus ``fold`` and
     ``rank_out`` (the row's rank outside each fold) when problems leave folds out or limit ranks.
-    ``order_key``, if present, decides which rows are used beyond ``max_rows``.
+    Beyond ``max_rows`` rows no row leaves its task.
     """
     unknown = {p.loss for p in problems} - set(LOSSES)
     if unknown:
         raise ValueError(f"unknown losses: {sorted(unknown)}")
     spark = train.sparkSession
-    rows = _packed_rows(train, n_terms, max_rows)
+    if train.limit(max_rows + 1).count() > max_rows:
+        return _fit_in_turn(train, n_terms, problems)
+    rows = _packed_rows(train, n_terms)
     bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint8).reshape(len(rows), -(-n_terms // 8))
     ranks = [np.asarray(r, dtype=np.int64) for r in rows["rank_out"]]
     ranks = np.stack(ranks) if ranks else np.zeros((0, 0), dtype=np.int64)

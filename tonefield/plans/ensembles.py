@@ -8,7 +8,7 @@ too, so they load the saved model when one exists and train only when none does.
 
 from __future__ import annotations
 
-import numpy as np
+from pyspark.ml.classification import Classifier, DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +88,30 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, spec: str = "defau
     return scored.select("review_id", "label", F.col("prediction").cast("int").alias("prediction"))
 
 
+def train_custom_ensemble(spark: SparkSession, data_dir: str, classifier: Classifier | None = None) -> DataFrame:
+    """A classifier of the caller's choice, by default a decision tree, votes with both Naive Bayes members.
+
+    The ensemble is fitted on folds 2 to 5, saved with its vocabulary and reloaded. Returns every review with
+    the members' labels and their majority.
+    """
+    classifier = classifier or DecisionTreeClassifier(maxDepth=8, seed=DEFAULT_SEED)
+    members = [
+        ens.Member(1, "mnb", "multinomial_nb", None),
+        ens.Member(2, "bnb", "bernoulli_nb", None),
+        ens.Member(3, "tree", type(classifier).__name__, None, classifier=classifier),
+    ]
+    ens.validate_members(members)
+    ts = review_training_set(spark, data_dir)
+    settings = {param.name: str(value) for param, value in classifier.extractParamMap().items()}
+    params = _params(data_dir, "custom", members, ts.seed, ts.k, ts.size) | {"settings": settings}
+    path = store.new_version(store.store_home(spark, "models", **params))
+    ens.Ensemble(ens.fit_members(members, ts.train(), ts.n_terms), ts.vocabulary, params).save(path)
+    store.commit(spark, path)
+    split = F.when(F.col("fold") == 1, "test").otherwise("train").alias("split")
+    return ens.Ensemble.load(spark, path).with_votes(ts.samples).select(
+        "review_id", split, "label", *(F.col("votes")[m.name].alias(m.name) for m in members), F.col("prediction").cast("int"))
+
+
 def _fit_in_memory(spark: SparkSession, data_dir: str, spec: str, ts: TrainingSet) -> ens.Ensemble:
     fitted = ens.fit_members(_members(spark, data_dir, spec), ts.train(), ts.n_terms)
     return ens.Ensemble(fitted, ts.vocabulary, {})
