@@ -53,7 +53,7 @@ def test_late_messages_and_late_copies_count_once_over_restarts(spark, tmp_path)
         distinct = sp.distinct_stream(source)
         counts = sp.word_stream(sp.stream_texts(distinct), stops).groupBy("word").count()
         sp.run_to_end([
-            sp._start(distinct.select("msg_offset"), f"{out}/sink", f"{out}/c1", True),
+            sp.start_append(distinct.select("msg_offset"), f"{out}/sink", f"{out}/c1", True),
             sp.start_upsert(counts, f"{out}/table", ["word"], f"{out}/c2", True),
         ])
 
@@ -62,7 +62,7 @@ def test_late_messages_and_late_copies_count_once_over_restarts(spark, tmp_path)
     _add_file(spark, feed, [_post(2, 10, "red hen")])
     _add_file(spark, feed, [_post(1, 20, "the red fox"), _post(3, 21, "hen")])
     run()
-    assert sorted(r[0] for r in spark.read.parquet(f"{out}/sink").collect()) == [1, 2, 3]
+    assert sorted(r[0] for r in sp.appended(spark, f"{out}/sink").collect()) == [1, 2, 3]
     table = {r["word"]: r["count"] for r in sp.keyed_table(spark, f"{out}/table", ["word"]).collect()}
     assert table == {"red": 2, "fox": 1, "hen": 2}
 
@@ -99,9 +99,37 @@ def test_track_rules_match_whole_phrases_once(spark):
     assert sorted((r["msg_offset"], r["out_topic"]) for r in payloads.collect()) == [(1, "a"), (2, "a")]
 
 
-def test_running_stream_stops_after_its_batch(spark, tiny_dir):
-    query, = jobs.stream_source(spark, tiny_dir, continuous=True)
+def test_running_stream_stops_when_idle(spark, tiny_dir):
+    request = sp.StopRequest()
+    query, = jobs.stream_source(spark, tiny_dir, continuous=request)
     while not query.recentProgress:
         time.sleep(0.2)
-    sp.stop_after_batch(query)
+    request.stop(query)
     assert not query.isActive and query.exception() is None
+
+
+def test_stream_with_a_backlog_stops_after_its_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sp, "TRIGGER_INTERVAL", "0 seconds")
+    feed, sink, checkpoint = (str(tmp_path / name) for name in ("post_feed.parquet", "sink", "checkpoint"))
+    for offset in range(6):
+        _add_file(spark, feed, [_post(offset, offset, "red fox")])
+    source = sp.StreamSource(path=feed, options={"maxFilesPerTrigger": "1"})
+    request, written = sp.StopRequest(), sp.append_batches(sink)
+    begun = []
+
+    def slow(batch, batch_id):  # the stop is asked for while the second batch is being written
+        begun.append(batch_id)
+        if batch_id == 1:
+            request._asked.set()
+            time.sleep(1)
+        written(batch, batch_id)
+
+    monkeypatch.setattr(sp, "append_batches", lambda *_: slow)
+    query = sp.start_append(source.read(spark).select("msg_offset"), sink, checkpoint, False, stop=request)
+    while len(begun) < 2:
+        time.sleep(0.05)
+    request.stop(query)
+    assert not query.isActive and begun == [0, 1] and sp.appended(spark, sink).count() == 2
+    monkeypatch.setattr(sp, "append_batches", lambda *_: written)
+    sp.run_to_end([sp.start_append(source.read(spark).select("msg_offset"), sink, checkpoint, True)])
+    assert sorted(r[0] for r in sp.appended(spark, sink).collect()) == list(range(6))

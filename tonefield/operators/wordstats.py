@@ -19,10 +19,15 @@ def english_stop_words(stop_words: DataFrame, list_name: str = "english") -> Dat
     return stop_words.where(F.col("list_name") == list_name).select("word").distinct()
 
 
-def explode_words(lines: DataFrame) -> DataFrame:
-    """``file_id, line_no, word_pos, word``: lower-case ASCII-letter words of each line."""
+def explode_words(lines: DataFrame, collapse_lines: bool = False) -> DataFrame:
+    """``file_id, line_no, word_pos, word``: lower-case ASCII-letter words of each line.
+
+    With ``collapse_lines`` a line is one word, all its letters run together; a line without letters is
+    the empty word. Lines that differ only in case, spacing, digits and punctuation then give the same word.
+    """
+    words = F.array(F.lower(F.regexp_replace("line", "[^A-Za-z]", ""))) if collapse_lines else ascii_words("line")
     return lines.select(
-        "file_id", "line_no", F.posexplode(ascii_words("line")).alias("pos", "word")
+        "file_id", "line_no", F.posexplode(words).alias("pos", "word")
     ).select("file_id", "line_no", (F.col("pos") + 1).cast("int").alias("word_pos"), "word")
 
 
@@ -41,6 +46,12 @@ def word_count(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("frequency"))
 
 
+def collapsed_line_count(lines: DataFrame) -> DataFrame:
+    """``word, frequency, n_files``: how many lines, in how many files, collapse to each word."""
+    by_file = explode_words(lines, collapse_lines=True).groupBy("word", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_file.groupBy("word").agg(F.sum("n").alias("frequency"), F.count(F.lit(1)).alias("n_files"))
+
+
 def top_words(counts: DataFrame, k: int = 80) -> DataFrame:
     """``rank, word, frequency`` of the ``k`` most frequent words, ties by word.
 

@@ -33,6 +33,11 @@ def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.explode_words(_lines(spark, data_dir))
 
 
+def count_collapsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that are alike but for case, spacing, digits and punctuation, with their number."""
+    return ws.collapsed_line_count(_lines(spark, data_dir))
+
+
 def drop_short_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned words longer than one character."""
     return ws.drop_short_words(ws.explode_words(_lines(spark, data_dir)))

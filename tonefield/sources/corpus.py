@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonefield.sources.files import read_file_folder, whole_documents
+
 CORPUS_PATH = r"^reviews/([^/]+)/[^/]*\.txt$"
 
 
@@ -24,3 +26,15 @@ def labeled_corpus(
     if with_path:
         cols.append("path")
     return review_files.where(F.col("path").rlike(path_pattern)).select(*cols)
+
+
+def folder_corpus(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """``review_id, category, body, path`` of text files sorted into category folders under ``folder``.
+
+    The rows can be used wherever those of ``labeled_corpus`` can. A file's category is the name of the
+    folder it lies in; empty files are kept, and files directly in ``folder`` belong to no category.
+    """
+    files = whole_documents(read_file_folder(spark, f"{folder.rstrip('/')}/*/", glob))
+    return files.select(
+        F.col("file_id").alias("review_id"), F.element_at(F.split("path", "/"), -2).alias("category"),
+        F.col("text").alias("body"), "path")

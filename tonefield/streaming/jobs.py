@@ -2,8 +2,8 @@
 
 By default a job runs to the end of the available input under a new checkpoint folder in the shared
 store, runs a second time from the same checkpoint to show that a restart adds nothing, and returns
-the written output read back. With ``continuous=True`` it starts the same queries on the 10-second
-trigger and returns them running; ``tonefield.streaming.posts.stop_after_batch`` ends one cleanly.
+the written output read back. With ``continuous``, a ``StopRequest``, it starts the same queries on the
+10-second trigger and returns them running; the request's ``stop`` ends one between two batches.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(
-    start: Callable[[bool], list[StreamingQuery]], output: Callable[[], DataFrame], continuous: bool
+    start: Callable[[bool], list[StreamingQuery]], output: Callable[[], DataFrame], continuous: sp.StopRequest | None
 ) -> Output:
     if continuous:
         return start(False)
@@ -44,23 +44,23 @@ def _run(
     return output()
 
 
-def _to_folder(spark: SparkSession, rows: Callable[[], DataFrame], continuous: bool) -> Output:
+def _to_folder(spark: SparkSession, rows: Callable[[], DataFrame], continuous: sp.StopRequest | None) -> Output:
     """Append the stream that ``rows`` builds to a new folder."""
     out = fresh_location(spark, "streams")
     return _run(
-        lambda now: [sp._start(rows(), f"{out}/sink", f"{out}/checkpoint", now)],
-        lambda: spark.read.parquet(f"{out}/sink"),
+        lambda now: [sp.start_append(rows(), f"{out}/sink", f"{out}/checkpoint", now, stop=continuous)],
+        lambda: sp.appended(spark, f"{out}/sink"),
         continuous,
     )
 
 
-def stream_source(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_source(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Subscribe with the declared schema and store every message unchanged."""
     return _to_folder(spark, lambda: _messages(spark, data_dir), continuous)
 
 
 def stream_publish(
-    spark: SparkSession, data_dir: str, kafka_options: dict | None = None, continuous: bool = False
+    spark: SparkSession, data_dir: str, kafka_options: dict | None = None, continuous: sp.StopRequest | None = None
 ) -> Output:
     """Forward each distinct message's raw payload, unchanged and without a key, to one output.
 
@@ -77,7 +77,7 @@ def stream_publish(
 
     def start(now):
         values = distinct().select(F.encode("payload", "UTF-8").alias("value"))
-        return [sp._start(values, "", f"{out}/checkpoint", now, "kafka", kafka_options)]
+        return [sp.start_append(values, "", f"{out}/checkpoint", now, "kafka", kafka_options, continuous)]
 
     return _run(
         start,
@@ -86,7 +86,7 @@ def stream_publish(
     )
 
 
-def stream_track_filter(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_track_filter(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Posts matching a keyword rule, one row per post and rule."""
     rules = read_table(spark, data_dir, "track_rules")
     return _to_folder(
@@ -96,7 +96,7 @@ def stream_track_filter(spark: SparkSession, data_dir: str, continuous: bool = F
     )
 
 
-def publish_tracked_posts(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def publish_tracked_posts(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Raw payloads of matching posts, published once per matched rule topic."""
     rules = read_table(spark, data_dir, "track_rules")
 
@@ -107,7 +107,7 @@ def publish_tracked_posts(spark: SparkSession, data_dir: str, continuous: bool =
     return _to_folder(spark, tracked, continuous)
 
 
-def _classify(spark: SparkSession, data_dir: str, spec: str, continuous: bool) -> Output:
+def _classify(spark: SparkSession, data_dir: str, spec: str, continuous: sp.StopRequest | None) -> Output:
     """Classified posts in one folder, unusable messages with their reason in another beside it."""
     out = fresh_location(spark, "streams")
     score = sp.stream_scorer(fitted_ensemble(spark, data_dir, spec), spark)
@@ -116,34 +116,34 @@ def _classify(spark: SparkSession, data_dir: str, spec: str, continuous: bool) -
         messages = sp.distinct_stream(_messages(spark, data_dir))
         scored = score(sp.stream_texts(messages)).select(*sp.MESSAGE_KEY, "text", F.col("prediction").cast("int"))
         return [
-            sp._start(scored, f"{out}/sink", f"{out}/checkpoint", now),
-            sp._start(sp.stream_rejects(messages), f"{out}/rejects", f"{out}/rejects_checkpoint", now),
+            sp.start_append(scored, f"{out}/sink", f"{out}/checkpoint", now, stop=continuous),
+            sp.start_append(sp.stream_rejects(messages), f"{out}/rejects", f"{out}/rejects_checkpoint", now, stop=continuous),
         ]
 
-    return _run(start, lambda: spark.read.parquet(f"{out}/sink"), continuous)
+    return _run(start, lambda: sp.appended(spark, f"{out}/sink"), continuous)
 
 
-def stream_classify(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_classify(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Stateless scoring of every streamed post with the closed-form ensemble."""
     return _classify(spark, data_dir, "nb_trio", continuous)
 
 
-def stream_sink(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_sink(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Classified posts appended to a folder across restarts; rejects go to their own folder."""
     return _classify(spark, data_dir, "nb_trio", continuous)
 
 
-def stream_rejects_output(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_rejects_output(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """The rejects folder on its own: unusable messages with their reason."""
     return _to_folder(spark, lambda: sp.stream_rejects(sp.distinct_stream(_messages(spark, data_dir))), continuous)
 
 
-def stream_post_sentiment(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_post_sentiment(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Posts scored with the saved five-member ensemble, with a rejects output."""
     return _classify(spark, data_dir, "default", continuous)
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_word_count(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Running word counts of post texts, upserted per micro-batch into a table keyed by word."""
     out = fresh_location(spark, "streams")
     stops = english_stop_words(read_table(spark, data_dir, "stop_words"))
@@ -151,12 +151,12 @@ def stream_word_count(spark: SparkSession, data_dir: str, continuous: bool = Fal
     def start(now):
         texts = sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)))
         counts = sp.word_stream(texts, stops).groupBy("word").agg(F.count(F.lit(1)).alias("frequency"))
-        return [sp.start_upsert(counts, f"{out}/table", ["word"], f"{out}/checkpoint", now)]
+        return [sp.start_upsert(counts, f"{out}/table", ["word"], f"{out}/checkpoint", now, continuous)]
 
     return _run(start, lambda: sp.keyed_table(spark, f"{out}/table", ["word"]), continuous)
 
 
-def stream_sentiment_share(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_sentiment_share(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Running counts per topic and predicted class, upserted per micro-batch; shares at the end."""
     out = fresh_location(spark, "streams")
     key = ["topic", "prediction"]
@@ -165,7 +165,7 @@ def stream_sentiment_share(spark: SparkSession, data_dir: str, continuous: bool
     def start(now):
         scored = score(sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir))))
         counts = scored.groupBy(*key).agg(F.count(F.lit(1)).alias("n_posts"))
-        return [sp.start_upsert(counts, f"{out}/table", key, f"{out}/checkpoint", now)]
+        return [sp.start_upsert(counts, f"{out}/table", key, f"{out}/checkpoint", now, continuous)]
 
     def shares():
         total = F.sum("n_posts").over(Window.partitionBy("topic"))
@@ -176,7 +176,7 @@ def stream_sentiment_share(spark: SparkSession, data_dir: str, continuous: bool
     return _run(start, shares, continuous)
 
 
-def stream_sentiment_window(spark: SparkSession, data_dir: str, continuous: bool = False) -> Output:
+def stream_sentiment_window(spark: SparkSession, data_dir: str, continuous: sp.StopRequest | None = None) -> Output:
     """Posts per topic, predicted class and 10-second window of arrival; late posts correct old windows."""
     out = fresh_location(spark, "streams")
     key = ["topic", "window_start", "prediction"]
@@ -188,6 +188,6 @@ def stream_sentiment_window(spark: SparkSession, data_dir: str, continuous: bool
         scored = score(sp.stream_texts(sp.distinct_stream(_messages(spark, data_dir)), keep=("received_at",)))
         labelled = scored.select("topic", window_start.alias("window_start"), F.col("prediction").cast("int"))
         counts = labelled.groupBy(*key).agg(F.count(F.lit(1)).alias("n_posts"))
-        return [sp.start_upsert(counts, f"{out}/table", key, f"{out}/checkpoint", now)]
+        return [sp.start_upsert(counts, f"{out}/table", key, f"{out}/checkpoint", now, continuous)]
 
     return _run(start, lambda: sp.keyed_table(spark, f"{out}/table", key), continuous)

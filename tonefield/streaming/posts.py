@@ -3,8 +3,8 @@
 The source is a broker topic (``format="kafka"`` with its options) or, offline, a folder of
 Parquet message logs with the declared schema; nothing is inferred. Every query writes through a
 checkpoint in the shared storage folder, so a restart resumes after the last committed batch
-and neither loses nor repeats a message. File sinks are exactly-once; keyed tables commit one attempt
-per batch.
+and neither loses nor repeats a message: folders and keyed tables commit one attempt per batch. A
+``StopRequest`` ends a running query between two batches.
 
 Redelivered copies (same topic, partition and offset) are dropped however late they or the message
 arrive. The state for this holds one message key per message, never a payload; on a cluster, keep it
@@ -13,8 +13,10 @@ on disk with the RocksDB state store, which ``tonefield.session.build_session``
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -136,15 +138,74 @@ def stream_scorer(model: ens.Ensemble, spark: SparkSession):
 
 # ---------------------------------------------------------------- running the queries
 
-def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, fmt: str = "parquet",
-           options: dict | None = None, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint).options(**(options or {}))
+class StopRequest:
+    """Asks running queries to stop. A query honours it between batches, however steady its backlog.
+
+    ``guarded`` wraps what a query does with each batch. The batch in work is finished and committed; the
+    next one ends the query before anything of it is written, so a restart begins with it.
+    """
+
+    def __init__(self) -> None:
+        self._asked = threading.Event()
+
+    def guarded(self, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        def guard(batch: DataFrame, batch_id: int) -> None:
+            if self._asked.is_set():
+                raise InterruptedError("a stop was requested before this batch")
+            write(batch, batch_id)
+
+        return guard
+
+    def stop(self, query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+        """Ask for the stop and wait until the query has ended; an idle query is ended at once."""
+        self._asked.set()
+        while query.isActive and query.status["isTriggerActive"]:
+            time.sleep(poll_seconds)
+        query.stop()
+        failure = query.exception()
+        if failure and "a stop was requested" not in str(failure):
+            raise failure
+
+
+def append_batches(sink: str, fmt: str = "parquet", options: dict | None = None):
+    """``foreachBatch`` writer that appends each batch to a folder once, or sends it to a Kafka topic.
+
+    Every attempt has its own folder and counts once it is committed; ``appended`` reads those.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if fmt == "kafka":
+            batch.write.format(fmt).options(**(options or {})).save()
+            return
+        spark, folder = batch.sparkSession, f"{sink}/batch_id={batch_id}"
+        fs, pattern, _ = _fs(spark, f"{folder}/attempt=*/_COMMITTED")
+        if fs.globStatus(pattern):
+            return
+        attempt = f"{folder}/attempt={uuid.uuid4().hex}"
+        batch.write.format(fmt).options(**(options or {})).save(attempt)
+        commit(spark, attempt)
+
+    return write
+
+
+def appended(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows that ``append_batches`` has committed to the folder ``sink``."""
+    paths = _committed_batches(spark, sink, all_batches=True).values()
+    return spark.read.option("basePath", sink).parquet(*paths).drop("batch_id", "attempt")
+
+
+def _run_batches(df: DataFrame, write, checkpoint: str, available_now: bool, mode: str, stop: StopRequest | None) -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(stop.guarded(write) if stop else write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
-    if fmt in ("parquet", "json", "text", "csv"):
-        writer = writer.option("path", sink)
     return writer.start()
 
 
+def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool, fmt: str = "parquet",
+                 options: dict | None = None, stop: StopRequest | None = None) -> StreamingQuery:
+    return _run_batches(df, append_batches(sink, fmt, options), checkpoint, available_now, "append", stop)
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -152,18 +213,13 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
-    """Stop a running query once the micro-batch it is working on is finished."""
-    while query.isActive and query.status["isTriggerActive"]:
-        time.sleep(poll_seconds)
-    query.stop()
-
-
-def _committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
-    """Folder of each batch's committed attempt, from the last full copy on."""
+def _committed_batches(spark: SparkSession, sink: str, all_batches: bool = False) -> dict[int, str]:
+    """Folder of each batch's committed attempt, from the last full copy on unless all are wanted."""
     fs, pattern, _ = _fs(spark, f"{sink}/batch_id=*/attempt=*/_COMMITTED")
     folders = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
     found = {int(f.getParent().getName().split("=")[1]): f.toString() for f in folders}
+    if all_batches:
+        return found
     full = max((b for b in found if (b + 1) % FULL_COPY_EVERY == 0), default=0)
     return {b: path for b, path in found.items() if b >= full}
 
@@ -201,11 +257,9 @@ def upsert_batches(sink: str, key: list[str]):
     return write
 
 
-def start_upsert(df: DataFrame, sink: str, key: list[str], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(upsert_batches(sink, key))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
-    return writer.start()
+def start_upsert(df: DataFrame, sink: str, key: list[str], checkpoint: str, available_now: bool,
+                 stop: StopRequest | None = None) -> StreamingQuery:
+    return _run_batches(df, upsert_batches(sink, key), checkpoint, available_now, "update", stop)
 
 
 def word_stream(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
