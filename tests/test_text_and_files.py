@@ -11,7 +11,10 @@ import pytest
 
 from tonefield.functions.html import visible_text
 from tonefield.functions.text import ascii_words, corpus_tokens, scoring_tokens
+from tonefield.operators.samples import encode_labels
+from tonefield.operators.vocabulary import vocabulary_top
 from tonefield.plans import pages, scanner
+from tonefield.sources.corpus import folder_corpus
 
 
 def _table(folder: str, name: str) -> pd.DataFrame:
@@ -96,3 +99,30 @@ def test_tokenisers_match_python(spark):
         assert r.s == punct.sub("", text).lower().split()
         assert r.c == re.findall(r"\w+|[^\w\s]+", text.lower())
         assert r.a == [w for w in re.split(r"[ \t\n\x0b\f\r]+", re.sub(r"[^A-Za-z \t\n\x0b\f\r]", "", text).lower()) if w]
+
+
+def test_collapsed_lines_count_lines_that_are_alike(spark, odd_dir):
+    lines = pd.DataFrame([r.asDict() for r in scanner.scan_text_lines(spark, odd_dir).collect()])
+    lines["word"] = [re.sub("[^A-Za-z]", "", line).lower() for line in lines["line"]]
+    want = {word: (len(rows), rows["file_id"].nunique()) for word, rows in lines.groupby("word")}
+    found = {r["word"]: (r["frequency"], r["n_files"]) for r in scanner.count_collapsed_lines(spark, odd_dir).collect()}
+    assert found == want and "" in found
+
+
+def test_category_folders_are_a_corpus(spark, tmp_path):
+    # Files made up for the test; one lies outside every category, one is no text file.
+    for path, text in {"pos/a b.txt": "good\n", "pos/b.txt": "fine", "neg/a b.txt": "bad", "c.txt": "x", "neg/c.log": "x"}.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(text)
+    rows = folder_corpus(spark, str(tmp_path)).collect()
+    assert sorted((r["category"], r["body"]) for r in rows) == [("neg", "bad"), ("pos", "fine"), ("pos", "good\n")]
+    assert len({r["review_id"] for r in rows}) == 3
+    labels = {r["category"]: r["label"] for r in encode_labels(folder_corpus(spark, str(tmp_path))).collect()}
+    assert labels == {"neg": 0, "pos": 1}
+
+
+def test_stop_words_make_room_in_the_vocabulary(spark):
+    corpus = spark.createDataFrame([("the the the fox fox hen an",)], "body string")
+    stops = spark.createDataFrame([("the",), ("an",), ("the",)], "word string")
+    assert [r["term"] for r in vocabulary_top(corpus, 2).collect()] == ["fox", "the"]
+    assert [tuple(r) for r in vocabulary_top(corpus, 2, stop_list=stops).collect()] == [(0, "fox", 2), (1, "hen", 1)]

@@ -18,10 +18,13 @@ from tonefield.session import broadcast_if_small
 DEFAULT_SIZE = 3000
 
 
-def vocabulary_top(corpus: DataFrame, size: int = DEFAULT_SIZE, text_col: str = "body") -> DataFrame:
+def vocabulary_top(
+    corpus: DataFrame, size: int = DEFAULT_SIZE, text_col: str = "body", stop_list: DataFrame | None = None
+) -> DataFrame:
     """``idx, term, frequency``: the ``size`` terms with most occurrences, indexed alphabetically.
 
-    Terms are lower-cased runs of two or more word characters, stop words kept. Ties at the
+    Terms are lower-cased runs of two or more word characters. Stop words are kept unless ``stop_list`` (a
+    column ``word``) is given; later terms then move up. Ties at the
     cut-off go to the smaller term (code-point order, which is Spark's binary string order).
     The count is one shuffle with map-side combining; the cut is a bounded top-k.
     """
@@ -30,6 +33,8 @@ def vocabulary_top(corpus: DataFrame, size: int = DEFAULT_SIZE, text_col: str =
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
+    if stop_list is not None:
+        counts = counts.join(broadcast_if_small(stop_list.withColumnRenamed("word", "term")), "term", "left_anti")
     top = counts.orderBy(F.desc("frequency"), F.asc("term")).limit(size)
     return top.select(
         (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("idx"),

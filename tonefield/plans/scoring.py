@@ -222,9 +222,11 @@ def topic_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and word, the share of negative posts among those with the word, beside the topic's own."""
     model = fitted_ensemble(spark, data_dir, "nb_trio")
     texts = posts.extract_post_text(read_table(spark, data_dir, "post_feed"))
-    keyed = texts.select(F.struct(*posts.MESSAGE_KEY).alias("message"), "text", F.array_distinct(ascii_words("text")).alias("words"))
-    scored = written(score_texts(model, keyed, "message", "text", ["words"]).select(
-        "message.topic", "words", (F.col("prediction") == 0).cast("long").alias("negative")), "scored-posts")
+    keyed = texts.select(F.struct(*posts.MESSAGE_KEY).alias("message"), "text")
+    labels = written(score_texts(model, keyed, "message", "text", []).select(
+        "message", (F.col("prediction") == 0).cast("long").alias("negative")), "scored-posts")
+    # Words are joined to the labels afterwards, so that encoding does not carry them along.
+    scored = keyed.join(labels, "message").select("message.topic", F.array_distinct(ascii_words("text")).alias("words"), "negative")
     words = scored.select("topic", "negative", F.explode("words").alias("word")).where(F.length("word") > 1)
     counts = words.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("negative").alias("n_negative"))
     counts = drop_stopwords(counts, english_stop_words(read_table(spark, data_dir, "stop_words")))

@@ -64,11 +64,12 @@ def corpus(spark: SparkSession, data_dir: str, with_path: bool = False) -> DataF
 
 
 def review_training_set(
-    spark: SparkSession, data_dir: str, size: int = voc.DEFAULT_SIZE, seed: int = smp.DEFAULT_SEED, k: int = smp.DEFAULT_FOLDS
+    spark: SparkSession, data_dir: str, size: int = voc.DEFAULT_SIZE, seed: int = smp.DEFAULT_SEED, k: int = smp.DEFAULT_FOLDS,
+    vocabulary: DataFrame | None = None,
 ) -> TrainingSet:
-    """Vocabulary over the whole corpus, training tokens, seeded order and k stratified folds."""
+    """Vocabulary (``vocabulary_top`` unless given), training tokens, seeded order and k stratified folds."""
     docs = corpus(spark, data_dir).persist()
-    vocabulary = voc.vocabulary_top(docs, size)
+    vocabulary = vocabulary or voc.vocabulary_top(docs, size)
     samples = smp.build_samples(docs, vocabulary, corpus_tokens("body"), "review_id", seed)
     return _finish(docs, vocabulary, samples, "review_id", seed, k, size)
 
@@ -120,6 +121,26 @@ def vocabulary_first_seen(spark: SparkSession, data_dir: str, size: int = voc.DE
     return voc.vocabulary_first_seen(corpus(spark, data_dir, with_path=True), stops, size)
 
 
+def compare_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of multinomial Naive Bayes with each way to choose the vocabulary."""
+    docs = corpus(spark, data_dir, with_path=True)
+    stops = english_stop_words(read_table(spark, data_dir, "stop_words"))
+    choices = {
+        "top": voc.vocabulary_top(docs),
+        "top_no_stopwords": written(voc.vocabulary_top(docs, stop_list=stops), "vocabularies"),
+        "first_seen": voc.vocabulary_first_seen(docs, stops),
+    }
+    report = None
+    for name, vocabulary in choices.items():
+        ts = review_training_set(spark, data_dir, vocabulary=vocabulary)
+        right = F.count_if(F.col("prediction") == F.col("label"))
+        row = _mnb_test_predictions(ts).agg(F.count(F.lit(1)).alias("n_test"), right.alias("n_correct")).select(
+            F.lit(name).alias("vocabulary"), F.lit(ts.n_terms).alias("n_terms"), "n_test", "n_correct",
+            F.try_divide("n_correct", "n_test").alias("accuracy"))
+        report = row if report is None else report.union(row)
+    return report
+
+
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories to integer labels in sorted order."""
     return smp.encode_labels(corpus(spark, data_dir))

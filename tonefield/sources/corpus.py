@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonefield.sources.files import read_file_folder, whole_documents
+from tonefield.store import _fs
 
 CORPUS_PATH = r"^reviews/([^/]+)/[^/]*\.txt$"
 
@@ -31,10 +32,12 @@ def labeled_corpus(
 def folder_corpus(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
     """``review_id, category, body, path`` of text files sorted into category folders under ``folder``.
 
-    The rows can be used wherever those of ``labeled_corpus`` can. A file's category is the name of the
-    folder it lies in; empty files are kept, and files directly in ``folder`` belong to no category.
+    The rows can be used wherever those of ``labeled_corpus`` can. A file's category is the name of its folder,
+    which lies directly in ``folder``; files elsewhere are left out, and so are empty ones, which Spark's
+    file source does not list.
     """
-    files = whole_documents(read_file_folder(spark, f"{folder.rstrip('/')}/*/", glob))
-    return files.select(
-        F.col("file_id").alias("review_id"), F.element_at(F.split("path", "/"), -2).alias("category"),
-        F.col("text").alias("body"), "path")
+    fs, root, _ = _fs(spark, folder)
+    inside = f"{fs.makeQualified(root).toString().rstrip('/')}/"
+    place = F.split(F.substring("path", len(inside) + 1, 1 << 20), "/")
+    files = whole_documents(read_file_folder(spark, folder, glob)).where(F.size(place) == 2)
+    return files.select(F.col("file_id").alias("review_id"), place[0].alias("category"), F.col("text").alias("body"), "path")
