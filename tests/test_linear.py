@@ -149,3 +149,14 @@ def test_large_tables_of_one_label(spark):
     df = spark.createDataFrame([(0, [1])] * 30, "label int, features array<int>")
     logistic, squared, hinge = linear.fit_batched(df, V, [linear.Problem(x) for x in ("logistic", "squared_hinge", "hinge")], max_rows=10)
     assert logistic[1] == hinge[1] == -1.0 and squared[0][1] < 0
+
+
+def test_fits_of_large_tables_take_few_passes(many):
+    _, df = many
+    context = df.sparkSession.sparkContext
+    for loss in ("squared_hinge", "hinge"):
+        context.setJobGroup(f"passes-{loss}", loss)
+        linear.fit_batched(df, V, [linear.Problem(loss)], max_rows=1000)
+        passes = len(context.statusTracker().getJobIdsForGroup(f"passes-{loss}"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert passes <= 80, (loss, passes)
