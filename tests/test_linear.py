@@ -117,6 +117,31 @@ def test_rows_of_one_label_and_no_rows():
     assert linear.fit_rows(X[:0], np.array([]), ["squared_hinge"])[0][1] == 0.0
 
 
+def test_growing_fits_start_from_each_other_and_reach_the_same_minimisers():
+    rng = np.random.default_rng(2)
+    X = (rng.random((1300, 40)) < 0.3).astype(np.uint8)  # made-up rows
+    labels = (X[:, :20].sum(1) + rng.normal(0, 1.5, len(X)) > X[:, 20:].sum(1)).astype(int)
+    sizes = [1100, 1200, 1300]
+    for loss in linear.LOSSES:
+        fits = linear.fit_prefixes(X, labels, sizes, loss, linear.HINGE_L2, linear.GAP_TOLERANCE)
+        for size, (w, b) in zip(sizes, fits):
+            (w2, b2), = linear.fit_rows(X[:size], labels[:size], [loss])
+            if loss == "hinge":
+                y = 2.0 * labels[:size] - 1.0
+                assert _hinge_objective(X[:size], y, w, b) <= 1.001 * _hinge_objective(X[:size], y, w2, b2)
+            else:
+                assert np.allclose(np.append(w, b), np.append(w2, b2), atol=1e-4)
+
+
+def test_large_subsets_are_fitted_as_growing_ones(many, monkeypatch):
+    _, df = many
+    problems = [linear.Problem("squared_hinge", exclude_fold=2, max_rank=size) for size in (900, 1800, 2600)]
+    grown = linear.fit_batched(df, V, problems)
+    monkeypatch.setattr(linear, "PATH_ROWS", 10_000)
+    for (w, b), (w2, b2) in zip(grown, linear.fit_batched(df, V, problems)):
+        assert np.allclose(np.append(w, b), np.append(w2, b2), atol=1e-4)
+
+
 @pytest.fixture(scope="module")
 def many(spark):
     """More rows than one task fits, made up for the test, with folds and ranks."""
