@@ -8,7 +8,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tonefield.operators import linear
+from tonefield.operators import linear, linear_sums
 
 V = 6
 
@@ -185,3 +185,35 @@ def test_fits_of_large_tables_take_few_passes(many):
         passes = len(context.statusTracker().getJobIdsForGroup(f"passes-{loss}"))
         context.setLocalProperty("spark.jobGroup.id", None)
         assert passes <= 80, (loss, passes)
+
+
+def test_steps_add_up_only_rows_that_changed_pieces(many, monkeypatch):
+    rows, df = many
+    X, _ = _design(rows)
+    X = np.column_stack([X, np.ones(len(X))])
+    packed = linear_sums._packed(df, V)
+
+    def work(part):
+        size = np.bincount(part.row, minlength=len(part.signs))
+        return np.ones(1), (size == 2).astype(np.int8) - (size == 1)
+
+    size = X[:, :-1].sum(1)
+    wanted = X[size == 2].T @ X[size == 2] - X[size == 1].T @ X[size == 1]
+    for few in (0, 100_000):  # sent as products, and as rows
+        monkeypatch.setattr(linear_sums, "FEW_ROWS", few)
+        assert np.array_equal(linear_sums._sums(packed, work, V + 1)[1], wanted)
+
+
+def test_large_hinge_fits_of_folds_start_from_each_other(many):
+    rows, df = many
+    context, passes = df.sparkSession.sparkContext, []
+    for folds in ([1], [1, 2, 3]):
+        context.setJobGroup(f"folds-{len(folds)}", "hinge")
+        fits = linear.fit_batched(df, V, [linear.Problem("hinge", exclude_fold=k) for k in folds], max_rows=1000)
+        passes.append(len(context.statusTracker().getJobIdsForGroup(f"folds-{len(folds)}")))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert passes[1] < 2.5 * passes[0], passes
+    for fold, (w, b) in zip(folds, fits):
+        X, y = _design([r for r in rows if r[2] != fold])
+        (w2, b2), = linear.fit_rows(X, (y > 0).astype(int), ["hinge"])
+        assert _hinge_objective(X, y, w, b) <= 1.01 * _hinge_objective(X, y, w2, b2)
