@@ -48,6 +48,15 @@ def test_terms_are_counted_once(spark, tiny_dir, joined_plan):
     assert TERM_PATTERN in joined_plan[0] and TERM_PATTERN not in joined_plan[-1]
 
 
+def test_vocabularies_are_compared_on_one_reading_of_the_corpus(spark, tiny_dir, monkeypatch):
+    reads, read = [], training.read_table
+    monkeypatch.setattr(training, "read_table", lambda s, base, name: reads.append(name) or read(s, base, name))
+    rows = {r["vocabulary"]: r for r in training.compare_vocabularies(spark, tiny_dir).collect()}
+    assert sorted(reads) == ["review_files", "stop_words"]
+    cells = training.confusion_matrix(spark, tiny_dir).collect()
+    assert rows["top"]["n_correct"] == sum(r["n"] for r in cells if r["label"] == r["prediction"])
+
+
 def test_repeated_review_ids_keep_a_row_for_every_label_and_fold(spark, tmp_path):
     rows = [(i, f"reviews/{'bad' if i % 2 else 'good'}/{i}.txt", f"plot {i}") for i in range(20)]
     rows += [(3, "reviews/bad/3.txt", "again"), (4, "reviews/bad/4.txt", None), (5, "reviews/bad/copy.txt", "plot 5")]

compare_vocabularies: read and encode the corpus once

Symptom: compare_vocabularies read, encoded and split the corpus once for each of its three vocabularies.
Evidence: Spark's event log on 8,000 reviews shows 70,911 rows read in 118 stages; tokenising takes most of the CPU time.
Fix: count terms once for both frequency vocabularies; build one training set with the terms of all three, from which each keeps its own terms.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1113 -> 541 s, shuffle 0.45 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3467 -> 1455 s, shuffle 2.00 -> 0.48 GB, spill 5.31 -> 2.40 GB, read 28.41 -> 11.72 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 1141 -> 1174 MB; with hot keys, at 1 GB of input CPU 946 -> 676 s, shuffle 0.45 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 1.97 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -18,21 +18,25 @@ from tonefield.session import broadcast_if_small
 DEFAULT_SIZE = 3000
 
 
+def term_counts(corpus: DataFrame, text_col: str = "body") -> DataFrame:
+    """``term, frequency`` of every term; the count is one shuffle with map-side combining."""
+    terms = corpus.select(F.explode(vocabulary_terms(text_col)).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
+
+
 def vocabulary_top(
-    corpus: DataFrame, size: int = DEFAULT_SIZE, text_col: str = "body", stop_list: DataFrame | None = None
+    corpus: DataFrame, size: int = DEFAULT_SIZE, text_col: str = "body", stop_list: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``idx, term, frequency``: the ``size`` terms with most occurrences, indexed alphabetically.
 
     Terms are lower-cased runs of two or more word characters. Stop words are kept unless ``stop_list`` (a
     column ``word``) is given; later terms then move up. Ties at the
     cut-off go to the smaller term (code-point order, which is Spark's binary string order).
-    The count is one shuffle with map-side combining; the cut is a bounded top-k.
+    The cut is a bounded top-k. Give ``counts``, the corpus's ``term_counts``, to choose several vocabularies from
+    one count.
     """
-    counts = (
-        corpus.select(F.explode(vocabulary_terms(text_col)).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("frequency"))
-    )
+    counts = counts or term_counts(corpus, text_col)
     if stop_list is not None:
         counts = counts.join(broadcast_if_small(stop_list.withColumnRenamed("word", "term")), "term", "left_anti")
     top = counts.orderBy(F.desc("frequency"), F.asc("term")).limit(size)

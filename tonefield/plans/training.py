@@ -8,10 +8,12 @@ Bayes fits are one counting pass; linear fits are batched passes over the same t
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tonefield import store
 from tonefield.functions.text import corpus_tokens, scoring_tokens, vocabulary_terms
@@ -72,10 +74,13 @@ def corpus(spark: SparkSession, data_dir: str, with_path: bool = False) -> DataF
 
 def review_training_set(
     spark: SparkSession, data_dir: str, size: int = voc.DEFAULT_SIZE, seed: int = smp.DEFAULT_SEED, k: int = smp.DEFAULT_FOLDS,
-    vocabulary: DataFrame | None = None,
+    vocabulary: DataFrame | None = None, docs: DataFrame | None = None,
 ) -> TrainingSet:
-    """Vocabulary (``vocabulary_top`` unless given), training tokens, seeded order and k stratified folds."""
-    docs = corpus(spark, data_dir).persist()
+    """Vocabulary (``vocabulary_top`` unless given), training tokens, seeded order and k stratified folds.
+
+    ``docs`` is the persisted corpus if the caller has read it already; it is released here.
+    """
+    docs = docs or corpus(spark, data_dir).persist()
     vocabulary = cut_lineage(vocabulary or voc.vocabulary_top(docs, size))  # or encoding would count all terms again
     samples = smp.build_samples(docs, vocabulary, corpus_tokens("body"), "review_id", seed)
     return _finish(docs, vocabulary, samples, ["review_id", "label"], seed, k, size)
@@ -129,25 +134,46 @@ def vocabulary_first_seen(spark: SparkSession, data_dir: str, size: int = voc.DE
 
 
 def compare_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of multinomial Naive Bayes with each way to choose the vocabulary."""
-    docs = corpus(spark, data_dir, with_path=True)
+    """Held-out accuracy of multinomial Naive Bayes with each way to choose the vocabulary.
+
+    The corpus is read, encoded and cut into folds once, with the terms of all vocabularies; each of them then
+    keeps its own terms of the encoded reviews.
+    """
+    docs = corpus(spark, data_dir, with_path=True).persist()
     stops = english_stop_words(read_table(spark, data_dir, "stop_words"))
+    counts = voc.term_counts(docs).persist()
     choices = {
-        "top": voc.vocabulary_top(docs),
-        "top_no_stopwords": written(voc.vocabulary_top(docs, stop_list=stops), "vocabularies"),
+        "top": voc.vocabulary_top(docs, counts=counts),
+        "top_no_stopwords": written(voc.vocabulary_top(docs, stop_list=stops, counts=counts), "vocabularies"),
         "first_seen": voc.vocabulary_first_seen(docs, stops),
     }
-    report = None
+    terms = None  # every term with its index in each vocabulary, null where it is missing
     for name, vocabulary in choices.items():
-        ts = review_training_set(spark, data_dir, vocabulary=vocabulary)
+        indexed = vocabulary.select("term", F.col("idx").alias(name))
+        terms = indexed if terms is None else terms.join(indexed, "term", "full")
+    number = F.row_number().over(Window.orderBy("term")) - 1
+    ts = review_training_set(spark, data_dir, vocabulary=terms.withColumn("idx", number), docs=docs)
+    counts.unpersist()
+    all_terms = ts.vocabulary.orderBy("idx").collect()
+    report = None
+    for name in choices:
+        own = _own_terms(ts, [row[name] for row in all_terms])
         right = F.count_if(F.col("prediction") == F.col("label"))
-        row = _mnb_test_predictions(ts).agg(F.count(F.lit(1)).alias("n_test"), right.alias("n_correct")).select(
-            F.lit(name).alias("vocabulary"), F.lit(ts.n_terms).alias("n_terms"), "n_test", "n_correct",
+        row = _mnb_test_predictions(own).agg(F.count(F.lit(1)).alias("n_test"), right.alias("n_correct")).select(
+            F.lit(name).alias("vocabulary"), F.lit(own.n_terms).alias("n_terms"), "n_test", "n_correct",
             F.try_divide("n_correct", "n_test").alias("accuracy"))
         report = row if report is None else report.union(row)
     return report
 
 
+def _own_terms(ts: TrainingSet, indices: list[int | None]) -> TrainingSet:
+    """The training set with some of its terms: ``indices`` has the new index of every term, None to leave it out."""
+    new_index = F.lit(np.array([-1 if i is None else i for i in indices], dtype="int32"))
+    renumbered = F.filter(F.transform("features", lambda i: F.get(new_index, i)), lambda i: i >= 0)
+    samples = ts.samples.withColumn("features", F.array_sort(renumbered))
+    return replace(ts, n_terms=sum(i is not None for i in indices), samples=samples)
+
+
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories to integer labels in sorted order."""
     return smp.encode_labels(corpus(spark, data_dir))
