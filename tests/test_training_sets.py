@@ -43,8 +43,9 @@ def test_review_features_are_shuffled_once(spark, tiny_dir, joined_plan):
     assert not [step for step in _steps_above_features(joined_plan[-1]) if "Exchange" in step or "Shuffle" in step]
 
 
-def test_terms_are_counted_once(spark, tiny_dir, joined_plan):
-    training.review_training_set(spark, tiny_dir)
+@pytest.mark.parametrize("build", [training.review_training_set, training.document_training_set])
+def test_terms_are_counted_once(spark, tiny_dir, joined_plan, build):
+    build(spark, tiny_dir)
     assert TERM_PATTERN in joined_plan[0] and TERM_PATTERN not in joined_plan[-1]
 
 

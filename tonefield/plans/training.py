document_quality_confusion: count terms once

Symptom: document_quality_confusion counted the terms of all labelled documents twice.
Evidence: encoding read an unsaved vocabulary; in Spark's event log the same counting stage runs twice and takes 35 of 82 CPU seconds.
Fix: save the vocabulary before the documents are encoded with it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 446 -> 455 s, shuffle 0.64 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.03 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1830 -> 1399 s, shuffle 3.27 -> 2.99 GB, spill 1.88 -> 0.86 GB, read 22.29 -> 18.41 GB, longest task 56 -> 53 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 275 -> 246 s, shuffle 0.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.70 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -98,7 +98,7 @@ def document_training_set(
         .repartition(max(spark.sparkContext.defaultParallelism, 1), "doc_id")
         .persist()
     )
-    vocabulary = voc.vocabulary_top(docs, size, "text")
+    vocabulary = cut_lineage(voc.vocabulary_top(docs, size, "text"))
     feats = voc.presence_features(docs, "doc_id", corpus_tokens("text"), vocabulary, keep=["label"])
     samples = feats.select("doc_id", "label", "features", smp.order_key("doc_id", seed).alias("order_key"))
     return _finish(docs, vocabulary, samples, ["doc_id"], seed, k, size)
